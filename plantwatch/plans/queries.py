@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.operators import anomaly, health, quality, registry
+from datetime import date, datetime, timezone
+
+from plantwatch.operators import anomaly, conform, health, keys, lineage, profiling, quality, registry
+from plantwatch.operators.joins import broadcast_if_small
 from plantwatch.plans.model import TelemetryModel
 from plantwatch.session import pin_utc
-from plantwatch.sources.tables import load_readings, registries
-from plantwatch.spec import REGISTRY_FEEDS, readings_spec, registry_spec
+from plantwatch.sources.tables import load_feed, load_readings, registries
+from plantwatch.spec import READING_FEEDS, REGISTRY_FEEDS, all_specs, load_spec, readings_spec, registry_spec
 
 
 def model(spark: SparkSession, base: str) -> TelemetryModel:
@@ -143,4 +146,130 @@ def measurement_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return health.measurement_quantiles(model(spark, base).fact)
 
 
+# -- keys and duplicates ---------------------------------------------------------
+def _all_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The eight landed tables by table name, registries first."""
+    pin_utc(spark)
+    return {s.name: load_feed(spark, base, s) for s in all_specs()}
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for d in frames[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def primary_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    return _union([keys.primary_key_violations(df, name) for name, df in _all_tables(spark, base).items()])
+
+
+def natural_key_violations(spark: SparkSession, base: str) -> DataFrame:
+    pin_utc(spark)
+    return _union([keys.natural_key_violations(load_readings(spark, base, f), f) for f in READING_FEEDS])
+
+
+def _narrow_valid(m: TelemetryModel) -> DataFrame:
+    return conform.narrow_readings(m.valid).select("feed", "UID", "sensor_id", "event_ts", "_ingest_ts",
+                                                   "_source_file")
+
+
+def dedupe_readings_by_uid(spark: SparkSession, base: str) -> DataFrame:
+    return keys.dedupe_latest(_narrow_valid(model(spark, base)))
+
+
+def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    return _union([keys.duplicate_deliveries(df, name) for name, df in _all_tables(spark, base).items()])
+
+
+# -- conformed views -------------------------------------------------------------
+def orphan_readings(spark: SparkSession, base: str) -> DataFrame:
+    m = model(spark, base)
+    return conform.orphan_readings(m.valid, m.bronze_registries, m.broadcast_rows, m.registry_rows)
+
+
+def canonical_reading_record(spark: SparkSession, base: str) -> DataFrame:
+    m = model(spark, base)
+    return conform.canonical_records(m.valid, m.sensor_lookup, m.broadcast_rows, m.registry_rows)
+
+
+# -- profiles --------------------------------------------------------------------
+def _flagged_union(m: TelemetryModel, cols: list[str]) -> DataFrame:
+    return _union([df.select(F.lit(f).alias("feed"), *cols) for f, df in m.validated.items()])
+
+
+def late_arrival_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.late_arrival_profile(conform.narrow_readings(model(spark, base).valid))
+
+
+def quarantine_reason_summary(spark: SparkSession, base: str) -> DataFrame:
+    m = model(spark, base)
+    return profiling.quarantine_reason_summary(
+        _flagged_union(m, ["_ingest_date", quality.REASON_COL, quality.VALID_COL]))
+
+
+def data_quality_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    m = model(spark, base)
+    flagged = _flagged_union(m, ["_ingest_date", "sensor_id", quality.VALID_COL])
+    known = broadcast_if_small(conform.registered_sensors(m.bronze_registries), m.broadcast_rows, m.registry_rows)
+    return profiling.data_quality_daily_trend(flagged, known)
+
+
+def top_sensors_by_volume(spark: SparkSession, base: str) -> DataFrame:
+    pin_utc(spark)
+    rows = _union([load_readings(spark, base, f).select(F.lit(f).alias("feed"), "sensor_id") for f in READING_FEEDS])
+    return profiling.top_sensors_by_volume(rows, k=10)
+
+
+def firmware_rollout_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.firmware_rollout(model(spark, base).validated["vibration"])
+
+
+def temperature_unit_mix(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.temperature_unit_mix(model(spark, base).valid["temp"])
+
+
+def path_machine_check(spark: SparkSession, base: str, text: str = "Capper") -> DataFrame:
+    """Registry rows whose asset path contains the machine text ``text``, lacks it, or has no path."""
+    regs = registries(spark, base)
+    return _union([profiling.path_contains_check(regs[f], registry_spec(f).name, text) for f in REGISTRY_FEEDS])
+
+
+def uid_format_check(spark: SparkSession, base: str) -> DataFrame:
+    """UIDs failing the declared patterns of the power registry and the power readings."""
+    pin_utc(spark)
+    out = []
+    for s in (registry_spec("power"), readings_spec("power")):
+        out.append(profiling.uid_pattern_failures(load_feed(spark, base, s), s.name, s.column("UID").pattern))
+    return _union(out)
+
+
+def approx_active_sensors_daily(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.approx_active_sensors(conform.narrow_readings(model(spark, base).valid), rsd=0.01)
+
+
+def quarantine_inspection_sample(spark: SparkSession, base: str, k: int = 5, seed: int = 7) -> DataFrame:
+    pin_utc(spark)
+    frames = {f: load_readings(spark, base, f).withColumn("timestamp_text", F.col("timestamp")) for f in READING_FEEDS}
+    m = TelemetryModel(registries(spark, base), frames)
+    flagged = _flagged_union(m, ["UID", "sensor_id", "timestamp_text", "_source_file", quality.REASON_COL,
+                                 quality.VALID_COL])
+    return profiling.quarantine_sample(flagged, k=k, seed=seed)
+
+
+# -- lineage ---------------------------------------------------------------------
+FRESHNESS_AS_OF = datetime(2026, 2, 13, 2, 0, tzinfo=timezone.utc)
+RETENTION_AS_OF = date(2027, 1, 25)
+
+
+def feed_freshness(spark: SparkSession, base: str, as_of: datetime = FRESHNESS_AS_OF) -> DataFrame:
+    tables = _all_tables(spark, base)
+    return _union([lineage.feed_freshness(df, name, as_of, load_spec(name).freshness_minutes)
+                   for name, df in tables.items()])
+
+
+def missing_delivery_days(spark: SparkSession, base: str) -> DataFrame:
+    return _union([lineage.missing_delivery_days(df, name) for name, df in _all_tables(spark, base).items()])
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F", "DataFrame", "SparkSession")]

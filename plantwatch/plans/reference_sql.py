@@ -297,3 +297,276 @@ REFERENCE_SQL = {
     "latest_health_report": LATEST_HEALTH_REPORT_SQL,
     "threshold_sweep": THRESHOLD_SWEEP_SQL,
 }
+
+# -- keys, profiles and lineage ----------------------------------------------------
+_FEEDS = ("power", "speed", "temp", "vibration")
+_TABLES = [f"{f}_components" for f in _FEEDS] + [f"{f}_readings" for f in _FEEDS]
+_LINEAGE = ("_ingest_ts", "_ingest_date", "_source_file", "_source_file_mod_time", "_source_file_size")
+_LANDED = {
+    "components": ["UID", "Path", "installation_date", "sensor_id", "name"],
+    "power": ["UID", "sensor_id", "timestamp", "status"],
+    "speed": ["UID", "sensor_id", "timestamp", "hertz"],
+    "temp": ["UID", "sensor_id", "timestamp", "degrees", "unit"],
+    "vibration": ["UID", "sensor_id", "timestamp", "acceleration", "velocity", "peak_to_peak", "firmware"],
+}
+
+
+def _landed(table: str) -> list[str]:
+    feed, kind = table.split("_", 1)
+    return _LANDED["components"] if kind == "components" else _LANDED[feed]
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, UID, count(*) AS occurrences, count(DISTINCT _source_file) AS files "
+    f"FROM {t} WHERE UID IS NOT NULL GROUP BY UID HAVING count(*) > 1" for t in _TABLES)
+
+NATURAL_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, sensor_id, event_ts, count(*) AS rows, count(DISTINCT UID) AS distinct_uids "
+    f"FROM (SELECT sensor_id, {_ts('timestamp')} AS event_ts, UID FROM {f}_readings) "
+    f"WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY sensor_id, event_ts HAVING count(*) > 1"
+    for f in _FEEDS)
+
+_VALID_NARROW = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, UID, sensor_id, \"timestamp\" AS event_ts, _ingest_ts, _ingest_date, _source_file "
+    f"FROM ({_flags(f)}) WHERE _is_valid" for f in _FEEDS)
+
+DEDUPE_READINGS_BY_UID_SQL = f"""
+SELECT feed, UID, w.sensor_id AS sensor_id, w.event_ts AS event_ts, w._ingest_ts AS _ingest_ts,
+  w._source_file AS _source_file
+FROM (SELECT feed, UID, arg_max({{'sensor_id': sensor_id, 'event_ts': event_ts, '_ingest_ts': _ingest_ts,
+  '_source_file': _source_file}}, (_ingest_ts, _source_file)) AS w FROM ({_VALID_NARROW}) GROUP BY feed, UID)
+"""
+
+
+def _dup_deliveries(t: str) -> str:
+    cols = ", ".join(f'"{c}"' for c in _landed(t))
+    return (f"SELECT '{t}' AS feed, _source_file, _ingest_date, sum(n) AS rows, "
+            f"sum(CASE WHEN (_ingest_ts, _source_file) > first_file THEN n ELSE 0 END) AS repeated_rows, "
+            f"sum(n) = sum(CASE WHEN (_ingest_ts, _source_file) > first_file THEN n ELSE 0 END) AS resent "
+            f"FROM (SELECT *, min((_ingest_ts, _source_file)) OVER (PARTITION BY {cols}) AS first_file "
+            f"FROM (SELECT {cols}, _ingest_ts, _source_file, _ingest_date, count(*) AS n FROM {t} "
+            f"GROUP BY ALL)) GROUP BY _source_file, _ingest_date")
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = " UNION ALL ".join(_dup_deliveries(t) for t in _TABLES)
+
+_KNOWN = " UNION ".join(f"SELECT DISTINCT '{f}' AS feed, sensor_id FROM {f}_components WHERE sensor_id IS NOT NULL"
+                        for f in _FEEDS)
+
+ORPHAN_READINGS_SQL = f"""
+SELECT r.feed, r.UID, r.sensor_id, r.event_ts, r._source_file FROM ({_VALID_NARROW}) r
+WHERE NOT EXISTS (SELECT 1 FROM ({_KNOWN}) k WHERE k.feed = r.feed AND k.sensor_id = r.sensor_id)
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT feed, lateness_days, rows, rows / sum(rows) OVER (PARTITION BY feed) AS share FROM (
+  SELECT feed, CAST(datediff('day', CAST(event_ts AS DATE), CAST(strptime(_ingest_date, '%Y%m%d') AS DATE)) AS INTEGER)
+    AS lateness_days, count(*) AS rows FROM ({_VALID_NARROW}) GROUP BY ALL)
+"""
+
+_FLAGGED = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, UID, sensor_id, timestamp_text, _ingest_date, _source_file, _quarantine_reason, "
+    f"_is_valid FROM ({_flags(f)})" for f in _FEEDS)
+
+QUARANTINE_REASON_SUMMARY_SQL = f"""
+WITH f AS ({_FLAGGED}),
+t AS (SELECT feed, _ingest_date, count(*) AS n FROM f GROUP BY ALL),
+r AS (SELECT feed, _ingest_date, unnest(_quarantine_reason) AS reason FROM f WHERE NOT _is_valid)
+SELECT r.feed, r._ingest_date, reason, count(*) AS rows, count(*) / any_value(t.n) AS share
+FROM r JOIN t USING (feed, _ingest_date) GROUP BY ALL
+"""
+
+DATA_QUALITY_DAILY_TREND_SQL = f"""
+WITH f AS ({_FLAGGED}), k AS ({_KNOWN})
+SELECT f.feed, f._ingest_date, count(*) AS rows, count(*) FILTER (WHERE _is_valid) AS valid_rows,
+  count(*) FILTER (WHERE NOT _is_valid) AS quarantined_rows,
+  count(*) FILTER (WHERE _is_valid AND k.sensor_id IS NULL) AS orphan_rows,
+  count(*) FILTER (WHERE _is_valid AND k.sensor_id IS NOT NULL) AS mapped_rows
+FROM f LEFT JOIN k ON f.feed = k.feed AND f.sensor_id = k.sensor_id GROUP BY ALL
+"""
+
+TOP_SENSORS_BY_VOLUME_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (SELECT '{f}' AS feed,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, sensor_id) AS INTEGER) AS rank, sensor_id, count(*) AS rows,
+  count(*) / (SELECT count(*) FROM {f}_readings) AS share
+  FROM {f}_readings WHERE sensor_id IS NOT NULL GROUP BY sensor_id) WHERE rank <= 10""" for f in _FEEDS)
+
+FIRMWARE_ROLLOUT_REPORT_SQL = f"""
+SELECT firmware, count(DISTINCT sensor_id) AS sensors, count(*) AS rows, count(*) FILTER (WHERE _is_valid) AS valid_rows,
+  (count(*) - count(*) FILTER (WHERE _is_valid)) / count(*) AS quarantined_share,
+  avg(velocity) FILTER (WHERE _is_valid) AS mean_velocity
+FROM ({_flags('vibration')}) GROUP BY firmware
+"""
+
+TEMPERATURE_UNIT_MIX_SQL = f"""
+SELECT sensor_id, c_rows, f_rows, CASE WHEN c_rows < f_rows THEN 'C' ELSE 'F' END AS minority_unit FROM (
+  SELECT sensor_id, count(*) FILTER (WHERE unit = 'C') AS c_rows, count(*) FILTER (WHERE unit = 'F') AS f_rows
+  FROM ({_flags('temp')}) WHERE _is_valid GROUP BY sensor_id) WHERE c_rows > 0 AND f_rows > 0
+"""
+
+PATH_MACHINE_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{f}_components' AS table_name, count(*) FILTER (WHERE contains(Path, 'Capper')) AS contains, "
+    f"count(*) FILTER (WHERE Path IS NOT NULL AND NOT contains(Path, 'Capper')) AS lacks, "
+    f"count(*) FILTER (WHERE Path IS NULL) AS null_path FROM {f}_components" for f in _FEEDS)
+
+UID_FORMAT_CHECK_SQL = """
+SELECT 'power_components' AS table_name, UID, _source_file FROM power_components
+WHERE UID IS NOT NULL AND NOT regexp_full_match(UID, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+UNION ALL
+SELECT 'power_readings' AS table_name, UID, _source_file FROM power_readings
+WHERE UID IS NOT NULL AND NOT regexp_full_match(UID, '[0-9a-fA-F-]{36}')
+"""
+
+FEED_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS feed, max(_ingest_ts) AS last_ingest_ts, max(_ingest_date) AS last_ingest_date, "
+    f"CAST((epoch_us(TIMESTAMPTZ '2026-02-13 02:00:00+00') - epoch_us(max(_ingest_ts))) // 60000000 AS BIGINT) "
+    f"AS lag_minutes, (epoch_us(TIMESTAMPTZ '2026-02-13 02:00:00+00') - epoch_us(max(_ingest_ts))) // 60000000 > 1440 "
+    f"AS stale FROM {t}" for t in _TABLES)
+
+MISSING_DELIVERY_DAYS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS feed, strftime(d, '%Y%m%d') AS missing_date FROM (
+  SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS d
+  FROM (SELECT DISTINCT CAST(strptime(_ingest_date, '%Y%m%d') AS DATE) AS d FROM {t}))
+WHERE CAST(d AS DATE) NOT IN (SELECT DISTINCT CAST(strptime(_ingest_date, '%Y%m%d') AS DATE) FROM {t})""" for t in _TABLES)
+
+REGISTRY_SENSOR_HISTORY_SQL = f"""
+SELECT feed, Path, sensor_id, installed, registry_rows,
+  sensor_id = arg_max(sensor_id, (best, sensor_id)) OVER (PARTITION BY feed, Path) AS is_current FROM (
+  SELECT feed, Path, sensor_id, max(installation_date) AS installed, count(*) AS registry_rows,
+    max({_ORDER}) AS best
+  FROM ({_BRONZE_REGISTRIES}) WHERE Path IS NOT NULL AND sensor_id IS NOT NULL GROUP BY ALL)
+"""
+
+
+def _corr(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 "
+            f"AND var_pop({a}) FILTER (WHERE {both}) > 1e-12 * greatest(1.0, pow(avg({a}) FILTER (WHERE {both}), 2)) "
+            f"AND var_pop({b}) FILTER (WHERE {both}) > 1e-12 * greatest(1.0, pow(avg({b}) FILTER (WHERE {both}), 2)) "
+            f"THEN greatest(-1.0, least(1.0, covar_pop({a}, {b}) FILTER (WHERE {both}) / "
+            f"sqrt(var_pop({a}) FILTER (WHERE {both}) * var_pop({b}) FILTER (WHERE {both})))) END")
+
+
+SIGNAL_CORRELATION_SQL = f"""
+SELECT component_key,
+  {_corr('avg_speed_hz', 'avg_temp_c')} AS corr_speed_temp,
+  {_corr('avg_speed_hz', 'avg_vibration_velocity')} AS corr_speed_velocity,
+  {_corr('avg_temp_c', 'avg_vibration_velocity')} AS corr_temp_velocity,
+  count(*) FILTER (WHERE avg_speed_hz IS NOT NULL AND avg_temp_c IS NOT NULL) AS n_speed_temp,
+  count(*) FILTER (WHERE avg_speed_hz IS NOT NULL AND avg_vibration_velocity IS NOT NULL) AS n_speed_velocity,
+  count(*) FILTER (WHERE avg_temp_c IS NOT NULL AND avg_vibration_velocity IS NOT NULL) AS n_temp_velocity
+FROM ({COMPONENT_HEALTH_1M_SQL}) GROUP BY component_key
+"""
+
+POWER_ON_TIME_DAILY_SQL = f"""
+SELECT component_key, CAST(event_ts AS DATE) AS event_date, count(*) FILTER (WHERE value_string = 'ON') AS on_samples,
+  count(*) FILTER (WHERE value_string = 'OFF') AS off_samples,
+  count(*) FILTER (WHERE value_string = 'ON') / count(*) AS on_ratio
+FROM ({FACT_MEASUREMENT_LONG_SQL}) WHERE measurement = 'power_state' AND value_string IN ('ON', 'OFF') GROUP BY ALL
+"""
+
+MACHINE_HOURLY_ROLLUP_SQL = f"""
+SELECT uns_site, uns_machine, date_trunc('hour', time_bucket) AS hour, count(DISTINCT component_key) AS components,
+  count(*) AS buckets, avg(avg_speed_hz) AS avg_speed_hz, max(avg_temp_c) AS max_temp_c,
+  max(avg_vibration_velocity) AS max_vibration_velocity, avg(power_on_ratio) AS power_on_ratio
+FROM ({COMPONENT_HEALTH_1M_SQL}) GROUP BY ALL
+"""
+
+POWER_STATE_FORWARD_FILL_SQL = f"""
+SELECT component_key, time_bucket, power_on_ratio,
+  coalesce(power_on_ratio, last_value(power_on_ratio IGNORE NULLS) OVER (PARTITION BY component_key ORDER BY time_bucket
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS power_on_ratio_filled,
+  power_on_ratio IS NULL AND power_on_ratio_filled IS NOT NULL AS filled
+FROM ({COMPONENT_HEALTH_1M_SQL})
+"""
+
+
+def _rolling(x: str, v: str) -> str:
+    w = ("OVER (PARTITION BY component_key ORDER BY time_bucket "
+         "RANGE BETWEEN INTERVAL 60 MINUTE PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)")
+    return (f"count({v}) {w} AS n_{x}, CASE WHEN count({v}) {w} > 0 THEN avg({v}) {w} END AS rolling_mean_{x}, "
+            f"CASE WHEN count({v}) {w} > 0 THEN sqrt(greatest(var_pop({v}) {w}, 0.0)) END AS rolling_std_{x}")
+
+
+ROLLING_BASELINE_ZSCORE_SQL = f"""
+SELECT component_key, time_bucket, avg_temp_c, n_temp, rolling_mean_temp, rolling_std_temp,
+  {_z('avg_temp_c', 'rolling_mean_temp', 'rolling_std_temp')} AS z_temp,
+  avg_vibration_velocity, n_velocity, rolling_mean_velocity, rolling_std_velocity,
+  {_z('avg_vibration_velocity', 'rolling_mean_velocity', 'rolling_std_velocity')} AS z_velocity
+FROM (SELECT component_key, time_bucket, avg_temp_c, avg_vibration_velocity,
+  {_rolling('temp', 'avg_temp_c')}, {_rolling('velocity', 'avg_vibration_velocity')}
+  FROM ({COMPONENT_HEALTH_1M_SQL}))
+"""
+
+MAINTENANCE_RISK_RANKING_SQL = f"""
+SELECT component_key, uns_site, uns_machine, uns_component, anomaly_count, latest_anomaly_time, recommendation,
+  CAST(row_number() OVER (ORDER BY anomaly_count DESC, latest_anomaly_time DESC, component_key) AS INTEGER) AS plant_rank,
+  CAST(row_number() OVER (PARTITION BY uns_site, uns_machine
+       ORDER BY anomaly_count DESC, latest_anomaly_time DESC, component_key) AS INTEGER) AS machine_rank
+FROM ({MAINTENANCE_RECOMMENDATIONS_SQL})
+"""
+
+UNS_HIERARCHY_ROLLUP_SQL = f"""
+WITH a AS (SELECT CAST(time_bucket AS DATE) AS day, uns_site, uns_area, uns_machine, component_key
+           FROM ({COMPONENT_ANOMALIES_SQL}))
+SELECT day, 'plant' AS level, NULL::VARCHAR AS uns_site, NULL::VARCHAR AS uns_area, NULL::VARCHAR AS uns_machine,
+  count(*) AS anomalous_buckets, count(DISTINCT component_key) AS components FROM a GROUP BY day
+UNION ALL SELECT day, 'site', uns_site, NULL, NULL, count(*), count(DISTINCT component_key) FROM a GROUP BY day, uns_site
+UNION ALL SELECT day, 'area', uns_site, uns_area, NULL, count(*), count(DISTINCT component_key) FROM a
+  GROUP BY day, uns_site, uns_area
+UNION ALL SELECT day, 'machine', uns_site, uns_area, uns_machine, count(*), count(DISTINCT component_key) FROM a
+  GROUP BY day, uns_site, uns_area, uns_machine
+"""
+
+MACHINE_RUN_SESSIONS_SQL = f"""
+WITH h AS (SELECT h.component_key, h.time_bucket, h.avg_speed_hz, h.avg_temp_c, a.component_key IS NOT NULL AS anom
+           FROM ({COMPONENT_HEALTH_1M_SQL}) h LEFT JOIN ({COMPONENT_ANOMALIES_SQL}) a
+           ON h.component_key = a.component_key AND h.time_bucket = a.time_bucket),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_bucket - prev > INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY component_key ORDER BY time_bucket ROWS UNBOUNDED PRECEDING) AS session
+      FROM (SELECT *, lag(time_bucket) OVER (PARTITION BY component_key ORDER BY time_bucket) AS prev FROM h))
+SELECT component_key, min(time_bucket) AS session_start, max(time_bucket) AS session_end, count(*) AS buckets,
+  avg(avg_speed_hz) AS mean_speed_hz, max(avg_temp_c) AS max_temp_c, count(*) FILTER (WHERE anom) AS anomalous_buckets
+FROM s GROUP BY component_key, session
+"""
+
+CANONICAL_READING_RECORD_SQL = " UNION ALL ".join(f"""
+SELECT '{f}' AS feed, r.UID, r.sensor_id, r."timestamp",
+  {{'acceleration': {'r.acceleration' if f == 'vibration' else 'NULL::DOUBLE'},
+    'velocity': {'r.velocity' if f == 'vibration' else 'NULL::DOUBLE'},
+    'peak_to_peak': {'r.peak_to_peak' if f == 'vibration' else 'NULL::DOUBLE'},
+    'hertz': {'r.hertz' if f == 'speed' else 'NULL::DOUBLE'},
+    'degrees': {'r.degrees' if f == 'temp' else 'NULL::DOUBLE'},
+    'unit': {'r.unit' if f == 'temp' else 'NULL::VARCHAR'},
+    'status': {'r.status' if f == 'power' else 'NULL::VARCHAR'}}} AS measurements,
+  l.Path, l.installation_date
+FROM ({_flags(f)}) r LEFT JOIN ({SENSOR_LOOKUP_MAP_SQL}) l ON l.feed = '{f}' AND l.sensor_id = r.sensor_id
+WHERE r._is_valid""" for f in _FEEDS)
+
+REFERENCE_SQL.update({
+    "primary_key_violations": PRIMARY_KEY_VIOLATIONS_SQL,
+    "natural_key_violations": NATURAL_KEY_VIOLATIONS_SQL,
+    "dedupe_readings_by_uid": DEDUPE_READINGS_BY_UID_SQL,
+    "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT_SQL,
+    "orphan_readings": ORPHAN_READINGS_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+    "quarantine_reason_summary": QUARANTINE_REASON_SUMMARY_SQL,
+    "data_quality_daily_trend": DATA_QUALITY_DAILY_TREND_SQL,
+    "top_sensors_by_volume": TOP_SENSORS_BY_VOLUME_SQL,
+    "firmware_rollout_report": FIRMWARE_ROLLOUT_REPORT_SQL,
+    "temperature_unit_mix": TEMPERATURE_UNIT_MIX_SQL,
+    "path_machine_check": PATH_MACHINE_CHECK_SQL,
+    "uid_format_check": UID_FORMAT_CHECK_SQL,
+    "feed_freshness": FEED_FRESHNESS_SQL,
+    "missing_delivery_days": MISSING_DELIVERY_DAYS_SQL,
+    "registry_sensor_history": REGISTRY_SENSOR_HISTORY_SQL,
+    "signal_correlation": SIGNAL_CORRELATION_SQL,
+    "power_on_time_daily": POWER_ON_TIME_DAILY_SQL,
+    "machine_hourly_rollup": MACHINE_HOURLY_ROLLUP_SQL,
+    "power_state_forward_fill": POWER_STATE_FORWARD_FILL_SQL,
+    "rolling_baseline_zscore": ROLLING_BASELINE_ZSCORE_SQL,
+    "maintenance_risk_ranking": MAINTENANCE_RISK_RANKING_SQL,
+    "uns_hierarchy_rollup": UNS_HIERARCHY_ROLLUP_SQL,
+    "machine_run_sessions": MACHINE_RUN_SESSIONS_SQL,
+    "canonical_reading_record": CANONICAL_READING_RECORD_SQL,
+})

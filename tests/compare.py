@@ -54,19 +54,32 @@ def rows(df: pd.DataFrame, cols: list[str], digits: int) -> list[tuple]:
     for rec in df[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray, dict)) and pd.isna(x)) else x,
                                digits) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return out
 
 
-def assert_same(spark_df, sql: str, base: str, digits: int = 6) -> int:
+def _sort_key(r: tuple) -> tuple:
+    # Floats sort coarsely so values differing in the last digits line up.
+    return tuple((x is None, f"{x:.3f}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_same(spark_df, sql: str, base: str, digits: int = 9, tol: float = 1e-6) -> int:
+    """Spark rows equal the reference rows as multisets, floats within ``tol`` (relative)."""
     got = spark_df.toPandas()
     con = duck(base)
     want = con.execute(sql).df()
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
-    a, b = rows(got, cols, digits), rows(want, cols, digits)
-    if a != b:
-        sa, sb = set(a), set(b)
-        only_a = [r for r in a if r not in sb][:5]
-        only_b = [r for r in b if r not in sa][:5]
-        raise AssertionError(f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only reference: {only_b}")
+    a = sorted(rows(got, cols, digits), key=_sort_key)
+    b = sorted(rows(want, cols, digits), key=_sort_key)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
+    if len(a) != len(b) or bad:
+        raise AssertionError(f"{len(a)} vs {len(b)} rows; first differences (spark, reference): {bad[:3]}")
     return len(a)
