@@ -132,17 +132,21 @@ BRONZE_REGISTRIES_SQL = _BRONZE_REGISTRIES
 
 # Winner per key: latest date (NULL lowest), then largest UID (NULL lowest).
 _ORDER = "(installation_date IS NOT NULL, installation_date, UID IS NOT NULL, UID)"
+# Rows tied on both are told apart by their remaining fields, NULL lowest, so results are deterministic.
+_ORDER_LOOKUP = "(installation_date IS NOT NULL, installation_date, UID IS NOT NULL, UID, Path)"
+_ORDER_DIM = ("(installation_date IS NOT NULL, installation_date, UID IS NOT NULL, UID, "
+              "sensor_id IS NOT NULL, sensor_id, name IS NOT NULL, name)")
 
 SENSOR_LOOKUP_MAP_SQL = f"""
 SELECT feed, sensor_id, sha256(w.Path) AS component_key, w.Path AS Path, w.installation_date AS installation_date
-FROM (SELECT feed, sensor_id, arg_max({{'Path': Path, 'installation_date': installation_date}}, {_ORDER}) AS w
+FROM (SELECT feed, sensor_id, arg_max({{'Path': Path, 'installation_date': installation_date}}, {_ORDER_LOOKUP}) AS w
       FROM ({_BRONZE_REGISTRIES}) WHERE sensor_id IS NOT NULL AND Path IS NOT NULL GROUP BY feed, sensor_id)
 """
 
 
 def _dim_body() -> str:
     picks = ", ".join(
-        f"arg_max({{'sensor_id': sensor_id, 'installation_date': installation_date, 'name': name}}, {_ORDER}) "
+        f"arg_max({{'sensor_id': sensor_id, 'installation_date': installation_date, 'name': name}}, {_ORDER_DIM}) "
         f"FILTER (WHERE feed = '{f}') AS w_{f}" for f in ("power", "speed", "temp", "vibration"))
     cols = ", ".join(f"w_{f}.sensor_id AS sensor_id_{f}, w_{f}.installation_date AS installation_date_{f}"
                      for f in ("power", "speed", "temp", "vibration"))
