@@ -141,3 +141,54 @@ def observe_expectations(df: DataFrame, spec: FeedSpec, name: str) -> DataFrame:
         F.count_if(expectation_predicate(e, spec)).alias(e.name) for e in exps
     ]
     return t.observe(name, *metrics)
+
+
+def declared_rules(spec: FeedSpec) -> list[Rule]:
+    """The spec's row rules, or rules derived from its column declarations when it has none."""
+    if spec.rules:
+        return list(spec.rules)
+    rules = []
+    for c in spec.columns:
+        if not c.nullable:
+            check = "parsed" if c.type != "string" else "not_null"
+            word = "parse failed" if check == "parsed" else "is null"
+            rules.append(Rule(flag=f"_q_{c.name.lower()}_ok", check=check, column=c.name, message=f"{c.name} {word}"))
+        if c.pattern:
+            rules.append(Rule(flag=f"_q_{c.name.lower()}_pattern", check="regex", column=c.name,
+                              message=f"{c.name} does not match {c.pattern}", values=(c.pattern,)))
+        if c.contains:
+            rules.append(Rule(flag=f"_q_{c.name.lower()}_contains", check="contains", column=c.name,
+                              message=f"{c.name} lacks {c.contains}", values=(c.contains,)))
+    return rules
+
+
+def _declared_flag(rule: Rule) -> Column:
+    if rule.check == "regex":
+        return check_column("regex", F.col(rule.column), pattern=rule.values[0])
+    if rule.check == "contains":
+        return check_column("contains", F.col(rule.column), text=rule.values[0])
+    return rule_flag(rule)
+
+
+def rule_failure_counts(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per rule of the spec: its message and the rows failing it, plus the table's row count."""
+    rules = declared_rules(spec)
+    t = typed(df, spec)
+    agg = t.agg(F.count(F.lit(1)).alias("rows"),
+                *[F.count_if(_declared_flag(r) == F.lit(False)).alias(f"_f{i}") for i, r in enumerate(rules)])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(r.flag).alias("rule"), F.lit(r.message).alias("message"), F.col(f"_f{i}").alias("failed"))
+        for i, r in enumerate(rules)])).alias("s")
+    return agg.select(F.lit(spec.name).alias("table_name"), "rows", stacked).select(
+        "table_name", "s.rule", "s.message", F.col("s.failed").cast("bigint").alias("failed"),
+        F.col("rows").cast("bigint").alias("rows"))
+
+
+def derived_values(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Each row's derived column values as (table_name, UID, _source_file, column, value) rows."""
+    t = typed(df, spec)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(d.name).alias("column"), F.col(d.name).cast("string").alias("value")) for d in spec.derived
+    ])).alias("d")
+    return t.select(F.lit(spec.name).alias("table_name"), "UID", "_source_file", pairs).select(
+        "table_name", "UID", "_source_file", "d.column", "d.value")

@@ -58,3 +58,157 @@ def apply_retention(spark: SparkSession, store: TableStore, specs: list[FeedSpec
     for r in expired:
         store.drop_partition("raw", raw_table(by_name[r.feed]), "_ingest_date", r._ingest_date, ("_ingest_batch",))
     return split
+
+
+# -- layer publication -------------------------------------------------------------
+def with_column_tags(df: DataFrame, spec: FeedSpec, include_derived: bool) -> DataFrame:
+    """Attach each declared (and optionally derived) column's tags as column metadata."""
+    tags = {c.name: c.tags for c in spec.columns}
+    if include_derived:
+        tags.update({d.name: d.tags for d in spec.derived})
+    out = df
+    for name, t in tags.items():
+        if name in out.columns and t:
+            out = out.withMetadata(name, {"tags": dict(t)})
+    return out
+
+
+def publish_raw(store: TableStore, spec: FeedSpec, rows: DataFrame) -> str:
+    """Write landed rows of a feed as its raw table (replacing the dates present)."""
+    from plantwatch.streaming.ingest import RAW_PARTITIONS
+
+    if "_ingest_batch" not in rows.columns:
+        rows = rows.withColumn("_ingest_batch", F.lit("b0"))
+    rows = with_column_tags(rows, spec, include_derived=False)
+    if store.exists("raw", raw_table(spec)):
+        return store.replace_partitions(rows, "raw", raw_table(spec), RAW_PARTITIONS)
+    return store.overwrite(rows, "raw", raw_table(spec), RAW_PARTITIONS)
+
+
+def build_bronze(store: TableStore, spec: FeedSpec, raw: DataFrame) -> list[str]:
+    """Bronze for one feed from its raw rows.
+
+    Registries are typed and kept whole; readings are validated and split into
+    ``{feed}`` (valid) and ``{feed}_quarantine``. Expectations are counted
+    before the split into ``audit.{feed}_expectations``.
+    """
+    from plantwatch.operators.quality import (
+        REASON_COL,
+        VALID_COL,
+        bronze_registry,
+        expectation_counts,
+        validate,
+        validated_columns,
+    )
+    from plantwatch.sources.tables import LINEAGE_COLUMNS
+
+    raw = raw.drop("_ingest_batch")
+    store.overwrite(expectation_counts(raw, spec), "audit", f"{spec.name}_expectations")
+    if spec.kind == "registry":
+        b = with_column_tags(bronze_registry(raw, spec), spec, include_derived=True)
+        return [store.overwrite(b, "bronze", spec.name, ("_ingest_date",))]
+    flagged = validate(raw, spec).select(*validated_columns(spec, LINEAGE_COLUMNS))
+    valid = with_column_tags(flagged.where(F.col(VALID_COL)).drop(VALID_COL), spec, include_derived=True)
+    bad = flagged.where(~F.col(VALID_COL)).drop(VALID_COL)
+    assert REASON_COL in bad.columns
+    return [store.overwrite(valid, "bronze", spec.name, ("_ingest_date",)),
+            store.overwrite(bad, "bronze", f"{spec.name}_quarantine", ("_ingest_date",))]
+
+
+SILVER_GOLD = {
+    "dim_component": "silver",
+    "fact_measurement_long": "silver",
+    "component_health_1m": "gold",
+    "component_stats": "gold",
+    "component_anomalies": "gold",
+    "maintenance_recommendations": "gold",
+}
+
+
+def model_from_bronze(store: TableStore, specs: list[FeedSpec]):
+    """A TelemetryModel whose bronze layer is read from the store's bronze tables."""
+    from plantwatch.operators.quality import REASON_COL
+    from plantwatch.operators.registry import bronze_registries as union_registries
+    from plantwatch.plans.model import TelemetryModel
+
+    regs = {s.feed: store.read("bronze", s.name) for s in specs if s.kind == "registry"}
+    valid = {s.feed: store.read("bronze", s.name) for s in specs if s.kind == "readings"}
+    m = TelemetryModel({}, {})
+    bronze = None
+    for feed, df in regs.items():
+        d = df.withColumn("feed", F.lit(feed))
+        bronze = d if bronze is None else bronze.unionByName(d, allowMissingColumns=True)
+    m.__dict__["bronze_registries"] = bronze if bronze is not None else union_registries({})
+    m.__dict__["valid"] = {f: df.withColumn("_is_valid", F.lit(True)) if REASON_COL in df.columns else df
+                           for f, df in valid.items()}
+    return m
+
+
+def rebuild_silver_gold(store: TableStore, specs: list[FeedSpec]) -> dict[str, str]:
+    """Discard and rebuild the silver and gold tables in full from the current bronze tables.
+
+    Each table is written once and the next layer reads the written table, so
+    every step starts from materialised input (and a lost executor never
+    recomputes the chain from bronze). The fact and the health table are
+    partitioned by UTC event date.
+    """
+    from plantwatch.operators import anomaly, health
+    from plantwatch.operators.joins import broadcast_if_small
+
+    m = model_from_bronze(store, specs)
+    out = {}
+    out["dim_component"] = store.overwrite(m.dim, "silver", "dim_component")
+    dim = store.read("silver", "dim_component")
+    fact = m.fact.withColumn("event_date", F.to_date("event_ts"))
+    out["fact_measurement_long"] = store.overwrite(fact, "silver", "fact_measurement_long", ("event_date",))
+    fact = store.read("silver", "fact_measurement_long").drop("event_date")
+    bound = m.registry_rows
+    h = health.component_health(fact, dim, dim_rows=bound).withColumn("event_date", F.to_date("time_bucket"))
+    out["component_health_1m"] = store.overwrite(h, "gold", "component_health_1m", ("event_date",))
+    h = store.read("gold", "component_health_1m").drop("event_date")
+    out["component_stats"] = store.overwrite(health.component_stats(h), "gold", "component_stats")
+    st = broadcast_if_small(store.read("gold", "component_stats"), rows=bound)
+    out["component_anomalies"] = store.overwrite(anomaly.component_anomalies(h, st, broadcast_rows=None), "gold",
+                                                 "component_anomalies")
+    a = store.read("gold", "component_anomalies")
+    out["maintenance_recommendations"] = store.overwrite(anomaly.maintenance_recommendations(a), "gold",
+                                                         "maintenance_recommendations")
+    return out
+
+
+def table_counts(store: TableStore, tables: dict[str, str]) -> DataFrame:
+    """One row per table with its row count."""
+    return _union([store.read(SILVER_GOLD.get(name, "gold"), name).agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("table_name"), "rows") for name in tables])
+
+
+# -- governance --------------------------------------------------------------------
+def apply_table_tags(store: TableStore, specs: list[FeedSpec]) -> None:
+    """Each feed's tags on its raw and bronze tables, with ``layer`` naming the actual layer."""
+    for s in specs:
+        for layer, name in (("raw", raw_table(s)), ("bronze", s.name)):
+            if store.exists(layer, name):
+                store.set_tags(layer, name, {**s.table_tags, "layer": layer})
+
+
+def table_tags_report(store: TableStore, specs: list[FeedSpec]) -> DataFrame:
+    rows = []
+    for s in specs:
+        for layer, name in (("raw", raw_table(s)), ("bronze", s.name)):
+            if store.exists(layer, name):
+                rows += [(name, k, v) for k, v in sorted(store.tags(layer, name).items())]
+    return store.spark.createDataFrame(rows, "table_name string, tag string, value string")
+
+
+def column_tags_report(store: TableStore, specs: list[FeedSpec]) -> DataFrame:
+    """Column tags as stored in the raw and bronze tables' schemas."""
+    rows = []
+    for s in specs:
+        for layer, name in (("raw", raw_table(s)), ("bronze", s.name)):
+            if not store.exists(layer, name):
+                continue
+            for f in store.read(layer, name).schema.fields:
+                for k, v in sorted((f.metadata or {}).get("tags", {}).items()):
+                    rows.append((name, layer, f.name, k, v))
+    return store.spark.createDataFrame(rows, "table_name string, layer string, column_name string, tag string, "
+                                             "value string")

@@ -16,6 +16,7 @@ from plantwatch.operators import anomaly, conform, health, keys, lineage, profil
 from plantwatch.operators.joins import broadcast_if_small
 from plantwatch.plans.model import TelemetryModel
 from plantwatch.session import pin_utc
+from plantwatch.sources.landing import typed_with_rescue
 from plantwatch.sources.tables import load_feed, load_readings, registries
 from plantwatch.spec import READING_FEEDS, REGISTRY_FEEDS, all_specs, load_spec, readings_spec, registry_spec
 
@@ -272,4 +273,37 @@ def missing_delivery_days(spark: SparkSession, base: str) -> DataFrame:
     return _union([lineage.missing_delivery_days(df, name) for name, df in _all_tables(spark, base).items()])
 
 
+# -- raw typing and spec-driven checks --------------------------------------------
+def raw_typed_with_rescue(spark: SparkSession, base: str) -> DataFrame:
+    """Speed readings typed by declared source types, misfits kept as JSON in ``_rescued_data``."""
+    pin_utc(spark)
+    spec = readings_spec("speed")
+    typed = typed_with_rescue(load_readings(spark, base, "speed"), spec)
+    return typed.select("UID", "sensor_id", "timestamp", "hertz", "_rescued_data", "_source_file")
+
+
+def spec_driven_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed validated from its spec alone: per table and rule, rows failing it.
+
+    Rules are the spec's row rules, or, for feeds without any, rules derived
+    from the column declarations (non-nullable, parsed types, patterns,
+    required substrings). Counting only; nothing is dropped.
+    """
+    pin_utc(spark)
+    out = []
+    for s in all_specs():
+        out.append(quality.rule_failure_counts(load_feed(spark, base, s), s))
+    return _union(out)
+
+
+def derived_columns_eval(spark: SparkSession, base: str) -> DataFrame:
+    """Values of every derived column the specs declare, evaluated from their SQL expressions (long form)."""
+    pin_utc(spark)
+    out = []
+    for s in all_specs():
+        if s.derived:
+            out.append(quality.derived_values(load_feed(spark, base, s), s))
+    return _union(out)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F", "DataFrame", "SparkSession")]

@@ -574,3 +574,12 @@ REFERENCE_SQL.update({
     "machine_run_sessions": MACHINE_RUN_SESSIONS_SQL,
     "canonical_reading_record": CANONICAL_READING_RECORD_SQL,
 })
+
+RAW_TYPED_WITH_RESCUE_SQL = f"""
+SELECT UID, sensor_id, "timestamp", {_num('hertz')} AS hertz,
+  CASE WHEN hertz IS NOT NULL AND hertz <> '' AND {_num('hertz')} IS NULL THEN json_object('hertz', hertz)::VARCHAR END
+    AS _rescued_data, _source_file
+FROM speed_readings
+"""
+
+REFERENCE_SQL["raw_typed_with_rescue"] = RAW_TYPED_WITH_RESCUE_SQL
