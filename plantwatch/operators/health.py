@@ -34,19 +34,25 @@ def time_bucket(ts: str = "event_ts", grain: str = "minute"):
     return F.date_trunc(grain, F.col(ts))
 
 
-def health_aggregates(fact: DataFrame, grain: str = "minute") -> DataFrame:
-    """Per component and bucket: measurement means and the ON share, without dimension columns."""
+def health_aggregates(fact: DataFrame, grain: str = "minute", streaming: bool = False) -> DataFrame:
+    """Per component and bucket: measurement means and the ON share, without dimension columns.
+
+    On a stream the bucket is an event-time window, so a watermark on
+    ``event_ts`` can retire the state of closed buckets.
+    """
     m = F.col("measurement")
     v = F.col("value_double")
     aggs = [F.avg(F.when(m == name, v)).alias(col) for col, name in HEALTH_MEASURES.items()]
     s = F.col("value_string")
     aggs.append(F.avg(F.when((m == "power_state") & (s == "ON"), F.lit(1.0))
                       .when((m == "power_state") & (s == "OFF"), F.lit(0.0))).alias("power_on_ratio"))
-    return (
-        fact.where(m.isin(list(MEASUREMENT_UNITS)))
-        .groupBy(F.col("component_key"), time_bucket("event_ts", grain).alias("time_bucket"))
-        .agg(*aggs)
-    )
+    rows = fact.where(m.isin(list(MEASUREMENT_UNITS)))
+    if streaming:
+        width = {"minute": "1 minute", "hour": "1 hour"}[grain]
+        out = rows.groupBy(F.col("component_key"), F.window("event_ts", width).alias("w")).agg(*aggs)
+        return out.select("component_key", F.col("w.start").alias("time_bucket"), *[a for a in HEALTH_MEASURES],
+                          "power_on_ratio")
+    return rows.groupBy(F.col("component_key"), time_bucket("event_ts", grain).alias("time_bucket")).agg(*aggs)
 
 
 def component_health(fact: DataFrame, dim: DataFrame, grain: str = "minute",
@@ -93,8 +99,8 @@ def forward_fill_power(health: DataFrame) -> DataFrame:
 def rolling_baseline(health: DataFrame, span_minutes: int = 60) -> DataFrame:
     """Score each bucket against the same component's buckets in [t - span, t).
 
-    A range frame over the bucket's epoch seconds; moments are combined from
-    count, sum and sum of squares so the frame is a single pass.
+    A range frame over the bucket's epoch seconds, so each bucket sees only
+    the buckets that exist in its hour; gaps need no filling.
     """
     secs = F.col("time_bucket").cast("long")
     w = (Window.partitionBy("component_key").orderBy(secs)
