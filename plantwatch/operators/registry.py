@@ -110,13 +110,13 @@ def merge_picks(current: DataFrame, incoming: DataFrame) -> DataFrame:
     Returns only the paths that are new or whose picks changed, ready to be
     upserted into the dimension.
     """
-    inc = incoming.alias("n")
-    cur = current.alias("c")
-    joined = inc.join(cur, on="Path", how="left")
+    cur = current.select(F.col("Path").alias("_cur_path"), *[F.col(f"w_{f}").alias(f"_cur_{f}")
+                                                              for f in REGISTRY_FEEDS])
+    joined = incoming.join(cur, incoming["Path"] == cur["_cur_path"], how="left")
     merged_cols = [F.col("Path")]
-    changed = F.col("c.Path").isNull()
+    changed = F.col("_cur_path").isNull()
     for f in REGISTRY_FEEDS:
-        old, new = F.col(f"c.w_{f}"), F.col(f"n.w_{f}")
+        old, new = F.col(f"_cur_{f}"), F.col(f"w_{f}")
         best = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(F.greatest(old, new))
         merged_cols.append(best.alias(f"w_{f}"))
         changed = changed | (new.isNotNull() & (old.isNull() | (new > old)))

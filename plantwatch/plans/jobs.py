@@ -212,3 +212,57 @@ def column_tags_report(store: TableStore, specs: list[FeedSpec]) -> DataFrame:
                     rows.append((name, layer, f.name, k, v))
     return store.spark.createDataFrame(rows, "table_name string, layer string, column_name string, tag string, "
                                              "value string")
+
+
+# -- incremental silver and gold ---------------------------------------------------
+DIM_BUCKETS = 16
+
+
+def _path_bucket(n: int = DIM_BUCKETS):
+    return F.pmod(F.xxhash64("Path"), F.lit(n)).cast("int")
+
+
+def init_dimension(store: TableStore, bronze: DataFrame, buckets: int = DIM_BUCKETS) -> None:
+    """Build the dimension and its merge state (winning rows per path and feed) from scratch."""
+    from plantwatch.operators.registry import dim_from_picks, dim_picks
+
+    picks = dim_picks(bronze).withColumn("_bucket", _path_bucket(buckets))
+    store.overwrite(picks, "silver", "dim_component_state", ("_bucket",))
+    state = store.read("silver", "dim_component_state")
+    store.overwrite(dim_from_picks(state).withColumn("_bucket", _path_bucket(buckets)), "silver", "dim_component",
+                    ("_bucket",))
+
+
+def merge_dimension(store: TableStore, bronze_new: DataFrame, buckets: int = DIM_BUCKETS) -> int:
+    """Merge new registry rows into the dimension in place; returns the number of changed paths.
+
+    New rows are reduced to per-path winners, merged with the stored winners
+    (a path's feed columns change only when a new row wins), and only the hash
+    buckets holding changed paths are rewritten. Merging the same rows again
+    changes nothing.
+    """
+    from plantwatch.operators.registry import dim_from_picks, dim_picks, merge_picks
+
+    state = store.read("silver", "dim_component_state")
+    changed = merge_picks(state.drop("_bucket"), dim_picks(bronze_new)).withColumn("_bucket", _path_bucket(buckets))
+    changed = changed.checkpoint(eager=True)
+    touched = [r._bucket for r in changed.select("_bucket").distinct().collect()]
+    if not touched:
+        return 0
+    kept = state.where(F.col("_bucket").isin(touched)).join(changed.select("Path"), on="Path", how="left_anti")
+    new_state = kept.unionByName(changed).checkpoint(eager=True)
+    store.replace_partitions(new_state, "silver", "dim_component_state", ("_bucket",))
+    dim = dim_from_picks(new_state).withColumn("_bucket", _path_bucket(buckets))
+    store.replace_partitions(dim, "silver", "dim_component", ("_bucket",))
+    return changed.count()
+
+
+def incremental_health(store: TableStore, model_all, new_fact: DataFrame) -> list:
+    """Recompute health only for the UTC event dates of new mapped readings; returns those dates."""
+    dates = sorted(r.d for r in new_fact.select(F.to_date("event_ts").alias("d")).distinct().collect())
+    if not dates:
+        return []
+    fresh = (model_all.health.withColumn("event_date", F.to_date("time_bucket"))
+             .where(F.col("event_date").isin(dates)))
+    store.replace_partitions(fresh, "gold", "component_health_1m", ("event_date",))
+    return dates
