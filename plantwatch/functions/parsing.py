@@ -31,25 +31,22 @@ def _col(c: Column | str) -> Column:
 def parse_event_time(c: Column | str) -> Column:
     """Event time in UTC from ``dd/MM/yyyy HH:mm`` or ISO text; NULL otherwise.
 
-    Both branches append an explicit zone, so the instant is UTC whatever the
-    session time zone is.
+    Cheap positional checks pick the branch, so the pattern test runs only on
+    rows that already look like ISO text: parsing sits in the scan's filter
+    and projection of every reading. Text without a zone is read in UTC.
     """
     c = _col(c)
     day_first = F.when(
-        c.rlike(DAY_FIRST_TS),
+        (F.length(c) == 16) & (F.substring(c, 3, 1) == "/"),
         F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("dd/MM/yyyy HH:mmX")),
     )
-    # Rebuild the ISO form as yyyy-MM-ddTHH:mm:ss[.f]<zone>, so that minute-only
-    # times with a zone cast, and a missing zone means UTC.
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_TS, i)
-
-    iso_norm = F.concat(
-        part(1), F.lit("T"), part(2),
-        F.when(part(3) == "", F.lit(":00")).otherwise(part(3)),
-        F.when(part(5) == "", F.lit("Z")).otherwise(part(5)),
-    )
-    iso = F.when(c.rlike(ISO_TS), iso_norm.try_cast("timestamp"))
+    looks_iso = (F.substring(c, 5, 1) == "-") & (F.substring(c, 14, 1) == ":")
+    tail = F.substring(c, 17, 64)
+    # A minute-only time with a zone gets explicit seconds; a missing zone means UTC.
+    with_secs = F.when(tail.startswith(":"), c).otherwise(F.concat(F.substring(c, 1, 16), F.lit(":00"), tail))
+    has_zone = tail.endswith("Z") | tail.rlike(r"[+-]\d{2}:\d{2}$")
+    norm = F.when(has_zone, with_secs).otherwise(F.concat(with_secs, F.lit("Z")))
+    iso = F.when(looks_iso & c.rlike(ISO_TS), norm.try_cast("timestamp"))
     return F.coalesce(day_first, iso)
 
 
@@ -62,12 +59,24 @@ def parse_date(c: Column | str) -> Column:
     )
 
 
+# Non-finite spellings Spark's cast reads as numbers.
+SPECIAL_NUMBERS = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
+
+
 def is_number_text(c: Column | str) -> Column:
-    """True when the text is a decimal or exponent number (or NaN / Infinity)."""
-    return _col(c).rlike(NUMBER_TEXT)
+    """True when the text is a decimal or exponent number (or NaN / Infinity), blanks around allowed.
+
+    Equivalent to ``NUMBER_TEXT`` for space-padded text, without a regex: only
+    digits, signs, dots and exponent letters may remain, and Spark's cast must
+    accept the text (which rules out misplaced signs, dots or exponents).
+    """
+    t = F.trim(_col(c))
+    plain = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
+    return (plain | F.lower(t).isin(*SPECIAL_NUMBERS)) & t.try_cast("double").isNotNull()
 
 
 def parse_number(c: Column | str) -> Column:
     """The text read as a double, else NULL. NaN and Infinity are numbers."""
-    c = _col(c)
-    return F.when(is_number_text(c), F.trim(c).try_cast("double"))
+    t = F.trim(_col(c))
+    plain = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
+    return F.when(plain | F.lower(t).isin(*SPECIAL_NUMBERS), t.try_cast("double"))

@@ -49,7 +49,9 @@ def check_column(check: str, value: Column, *, values=(), lo=None, hi=None, patt
     if check == "in":
         return F.coalesce(value.isin(list(values)), F.lit(False))
     if check == "between":
-        return F.when(value.isNotNull(), ~F.isnan(value) & (value >= F.lit(lo)) & (value <= F.lit(hi)))
+        # NULL for a NULL value (comparisons with NULL are NULL), false for NaN. No
+        # CASE around it, so the parsed value is a common subexpression of the flag.
+        return (value >= F.lit(lo)) & (value <= F.lit(hi)) & ~F.isnan(value)
     if check == "regex":
         return F.when(value.isNotNull(), value.rlike(pattern))
     if check == "contains":

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantwatch.operators import anomaly, conform, health, registry
 from plantwatch.operators.joins import DEFAULT_BROADCAST_ROWS
 from plantwatch.operators.quality import valid_rows, validate
-from plantwatch.session import pin_utc
+from plantwatch.session import prepare_session
 from plantwatch.sources.tables import readings as load_readings
 from plantwatch.sources.tables import registries as load_registries
 from plantwatch.spec import readings_spec
@@ -40,7 +40,7 @@ class TelemetryModel:
     @classmethod
     def from_tables(cls, spark: SparkSession, base: str, **kw) -> TelemetryModel:
         """Model over the landed Parquet tables in folder ``base``."""
-        pin_utc(spark)
+        prepare_session(spark)
         return cls(load_registries(spark, base), load_readings(spark, base), **kw)
 
     # -- bronze -----------------------------------------------------------------

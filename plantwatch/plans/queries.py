@@ -15,7 +15,7 @@ from datetime import date, datetime, timezone
 from plantwatch.operators import anomaly, conform, health, keys, lineage, profiling, quality, registry
 from plantwatch.operators.joins import broadcast_if_small
 from plantwatch.plans.model import TelemetryModel
-from plantwatch.session import pin_utc
+from plantwatch.session import prepare_session
 from plantwatch.sources.landing import typed_with_rescue
 from plantwatch.sources.tables import load_feed, load_readings, registries
 from plantwatch.spec import READING_FEEDS, REGISTRY_FEEDS, all_specs, load_spec, readings_spec, registry_spec
@@ -36,7 +36,7 @@ def bronze_registries(spark: SparkSession, base: str) -> DataFrame:
 
 def readings_validation(feed: str):
     def run(spark: SparkSession, base: str) -> DataFrame:
-        pin_utc(spark)
+        prepare_session(spark)
         return quality.validation_result(load_readings(spark, base, feed), readings_spec(feed))
     run.__name__ = f"{feed}_readings_validation"
     run.__doc__ = f"Parsed, flagged {feed} readings with ordered quarantine reasons; one row per input row."
@@ -51,7 +51,7 @@ vibration_readings_validation = readings_validation("vibration")
 
 def expectation_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Passing and failing rows per table and named expectation, before any filtering."""
-    pin_utc(spark)
+    prepare_session(spark)
     regs = registries(spark, base)
     out = None
     for f in REGISTRY_FEEDS:
@@ -150,7 +150,7 @@ def measurement_quantiles(spark: SparkSession, base: str) -> DataFrame:
 # -- keys and duplicates ---------------------------------------------------------
 def _all_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The eight landed tables by table name, registries first."""
-    pin_utc(spark)
+    prepare_session(spark)
     return {s.name: load_feed(spark, base, s) for s in all_specs()}
 
 
@@ -166,7 +166,7 @@ def primary_key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def natural_key_violations(spark: SparkSession, base: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     return _union([keys.natural_key_violations(load_readings(spark, base, f), f) for f in READING_FEEDS])
 
 
@@ -217,7 +217,7 @@ def data_quality_daily_trend(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_sensors_by_volume(spark: SparkSession, base: str) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     rows = _union([load_readings(spark, base, f).select(F.lit(f).alias("feed"), "sensor_id") for f in READING_FEEDS])
     return profiling.top_sensors_by_volume(rows, k=10)
 
@@ -238,7 +238,7 @@ def path_machine_check(spark: SparkSession, base: str, text: str = "Capper") ->
 
 def uid_format_check(spark: SparkSession, base: str) -> DataFrame:
     """UIDs failing the declared patterns of the power registry and the power readings."""
-    pin_utc(spark)
+    prepare_session(spark)
     out = []
     for s in (registry_spec("power"), readings_spec("power")):
         out.append(profiling.uid_pattern_failures(load_feed(spark, base, s), s.name, s.column("UID").pattern))
@@ -250,7 +250,7 @@ def approx_active_sensors_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_inspection_sample(spark: SparkSession, base: str, k: int = 5, seed: int = 7) -> DataFrame:
-    pin_utc(spark)
+    prepare_session(spark)
     frames = {f: load_readings(spark, base, f).withColumn("timestamp_text", F.col("timestamp")) for f in READING_FEEDS}
     m = TelemetryModel(registries(spark, base), frames)
     flagged = _flagged_union(m, ["UID", "sensor_id", "timestamp_text", "_source_file", quality.REASON_COL,
@@ -276,7 +276,7 @@ def missing_delivery_days(spark: SparkSession, base: str) -> DataFrame:
 # -- raw typing and spec-driven checks --------------------------------------------
 def raw_typed_with_rescue(spark: SparkSession, base: str) -> DataFrame:
     """Speed readings typed by declared source types, misfits kept as JSON in ``_rescued_data``."""
-    pin_utc(spark)
+    prepare_session(spark)
     spec = readings_spec("speed")
     typed = typed_with_rescue(load_readings(spark, base, "speed"), spec)
     return typed.select("UID", "sensor_id", "timestamp", "hertz", "_rescued_data", "_source_file")
@@ -289,7 +289,7 @@ def spec_driven_validation(spark: SparkSession, base: str) -> DataFrame:
     from the column declarations (non-nullable, parsed types, patterns,
     required substrings). Counting only; nothing is dropped.
     """
-    pin_utc(spark)
+    prepare_session(spark)
     out = []
     for s in all_specs():
         out.append(quality.rule_failure_counts(load_feed(spark, base, s), s))
@@ -298,7 +298,7 @@ def spec_driven_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def derived_columns_eval(spark: SparkSession, base: str) -> DataFrame:
     """Values of every derived column the specs declare, evaluated from their SQL expressions (long form)."""
-    pin_utc(spark)
+    prepare_session(spark)
     out = []
     for s in all_specs():
         if s.derived:

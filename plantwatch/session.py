@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+# Generated methods above this many bytes are not JIT-compiled by the JVM; Spark
+# then compiles such stages per operator instead of running them interpreted.
+CODEGEN_METHOD_LIMIT = "8000"
 
 
 def build_session(app_name: str = "plantwatch", master: str | None = None, shuffle_partitions: int | None = None,
@@ -21,6 +24,7 @@ def build_session(app_name: str = "plantwatch", master: str | None = None, shuff
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.codegen.hugeMethodLimit": CODEGEN_METHOD_LIMIT,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -30,10 +34,17 @@ def build_session(app_name: str = "plantwatch", master: str | None = None, shuff
     return b.getOrCreate()
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Event times, buckets and calendar days are UTC; make the session agree."""
+def prepare_session(spark: SparkSession) -> None:
+    """Settings the jobs rely on.
+
+    Event times, buckets and calendar days are UTC, so the session time zone
+    is UTC. Validation puts many parsed expressions into one scan-side filter;
+    capping generated method size keeps that code JIT-compiled.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) != CODEGEN_METHOD_LIMIT:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", CODEGEN_METHOD_LIMIT)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
