@@ -59,16 +59,24 @@ def valid_readings(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {f: valid_rows(validate(df, readings_spec(f))) for f, df in raw.items()}
 
 
-def narrow_readings(valid: dict[str, DataFrame]) -> DataFrame:
-    """Union of valid readings as (feed, UID, sensor_id, event_ts, measures[], lineage)."""
+def narrow_readings(valid: dict[str, DataFrame], gate: str | None = None) -> DataFrame:
+    """Union of readings as (feed, UID, sensor_id, event_ts, measures[], lineage).
+
+    With ``gate`` (a boolean column such as ``_is_valid``) the measurement
+    array is NULL for rows where the gate is not true, instead of the rows
+    being filtered out here.
+    """
     out = None
     for feed, df in valid.items():
+        measures = F.array(*FEED_MEASUREMENTS[feed]()).cast(f"array<{_M}>")
+        if gate is not None:
+            measures = F.when(F.col(gate), measures)
         d = df.select(
             F.lit(feed).alias("feed"),
             "UID",
             "sensor_id",
             F.col("timestamp").alias("event_ts"),
-            F.array(*FEED_MEASUREMENTS[feed]()).cast(f"array<{_M}>").alias("measures"),
+            measures.alias("measures"),
             "_ingest_ts",
             "_ingest_date",
             "_source_file",
@@ -92,6 +100,28 @@ def fact_measurement_long(valid: dict[str, DataFrame], lookup: DataFrame,
     )
 
 
+def fact_from_flagged(flagged: dict[str, DataFrame], lookup: DataFrame,
+                      broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                      lookup_rows: int | None = None) -> DataFrame:
+    """The long fact from validated (not yet filtered) readings.
+
+    Invalid readings carry a NULL measurement array and vanish at the explode,
+    so the validity test is evaluated once, in the scan's projection. (A plain
+    filter on ``_is_valid`` is pushed into the scan and makes Spark evaluate
+    every parsed value twice: once in the filter and once in the projection.)
+    """
+    keys = broadcast_if_small(lookup.select("feed", "sensor_id", "component_key"), broadcast_rows, lookup_rows)
+    mapped = narrow_readings(flagged, gate="_is_valid").join(keys, on=["feed", "sensor_id"], how="inner")
+    exploded = mapped.select("event_ts", "component_key", "sensor_id", F.explode_outer("measures").alias("m"),
+                             "_ingest_date", "_source_file").where(F.col("m").isNotNull())
+    return exploded.select(
+        "event_ts", "component_key", "sensor_id",
+        F.col("m.measurement").alias("measurement"), F.col("m.value_double").alias("value_double"),
+        F.col("m.value_string").alias("value_string"), F.col("m.unit").alias("unit"),
+        "_ingest_date", "_source_file",
+    )
+
+
 def registered_sensors(bronze_registries: DataFrame) -> DataFrame:
     """Distinct (feed, sensor_id) carried by any registry row."""
     return bronze_registries.where(F.col("sensor_id").isNotNull()).select("feed", "sensor_id").distinct()

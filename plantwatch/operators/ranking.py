@@ -7,10 +7,12 @@ helpers keep the work spread out:
   partition (one small row per partition), turns the counts into offsets and
   adds each row's position inside its partition. The sorted frame is
   checkpointed first, so the two passes see the same partitioning.
-* ``top_k_per_group`` keeps the top k of each (group, hash bucket) slice first
-  and ranks only those candidates per group: the top k of a group is always
-  among the top k of its slices, so the result is exact, and no task ever holds
-  more than ``k x buckets`` rows of one group.
+* ``top_k_per_group`` splits every group into hash slices of at most
+  ``max_slice_rows`` rows (the slice count per group comes from the group's
+  row count, so a group holding a third of all rows gets proportionally many
+  slices), keeps the top k of each slice, and ranks only those candidates per
+  group. The top k of a group is always among the top k of its slices, so the
+  result is exact, and no task sorts more than one slice or the candidates.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number over the whole frame in ``order`` (a total order)."""
+    from plantwatch.session import checkpoint_root
+
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())
@@ -39,11 +44,17 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank",
-                    buckets: int = 64, bucket_key: Column | None = None) -> DataFrame:
+                    max_slice_rows: int = 1_000_000, bucket_key: Column | None = None) -> DataFrame:
     """Rows ranked 1..k per group in ``order`` (a total order within the group)."""
-    key = bucket_key if bucket_key is not None else F.hash(*df.columns)
-    sliced = df.withColumn("_slice", F.pmod(key, F.lit(buckets)))
+    from plantwatch.operators.joins import broadcast_if_small
+
+    key = bucket_key if bucket_key is not None else F.xxhash64(*df.columns)
+    sizes = df.groupBy(*group).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(max_slice_rows))).cast("long").alias("_slices"))
+    sliced = (df.join(broadcast_if_small(sizes), on=group, how="inner")
+              .withColumn("_slice", F.pmod(key, F.col("_slices"))))
     w1 = Window.partitionBy(*group, "_slice").orderBy(*order)
-    cand = sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_slice")
+    cand = (sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+            .drop("_r", "_slice", "_slices"))
     w2 = Window.partitionBy(*group).orderBy(*order)
     return cand.withColumn(name, F.row_number().over(w2).cast("int")).where(F.col(name) <= k)

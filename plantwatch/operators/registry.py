@@ -121,3 +121,29 @@ def merge_picks(current: DataFrame, incoming: DataFrame) -> DataFrame:
         merged_cols.append(best.alias(f"w_{f}"))
         changed = changed | (new.isNotNull() & (old.isNull() | (new > old)))
     return joined.where(changed).select(*merged_cols)
+
+
+def replacement_gaps(history: DataFrame, narrow_valid: DataFrame) -> DataFrame:
+    """Per feed and path, each sensor replacement with the unmonitored time around it.
+
+    ``history`` is ``registry_sensor_history``; ``narrow_valid`` holds valid
+    readings (feed, sensor_id, event_ts). First and last readings per sensor are
+    a grouped aggregate; consecutive sensors of a path (ordered by installation
+    date, then sensor id) are paired with ``lag`` over the path's few sensors.
+    A negative gap means the two sensors overlapped.
+    """
+    span = narrow_valid.groupBy("feed", "sensor_id").agg(
+        F.min("event_ts").alias("first_reading"), F.max("event_ts").alias("last_reading"))
+    sensors = history.select("feed", "Path", "sensor_id", "installed").join(span, on=["feed", "sensor_id"],
+                                                                           how="left")
+    w = Window.partitionBy("feed", "Path").orderBy(F.col("installed").asc_nulls_first(), "sensor_id")
+    paired = sensors.select(
+        "feed", "Path",
+        F.lag("sensor_id").over(w).alias("old_sensor_id"),
+        F.lag("last_reading").over(w).alias("old_last_reading"),
+        F.col("sensor_id").alias("new_sensor_id"),
+        F.col("installed").alias("new_installed"),
+        F.col("first_reading").alias("new_first_reading"),
+    ).where(F.col("old_sensor_id").isNotNull())
+    gap = (F.unix_seconds("new_first_reading") - F.unix_seconds("old_last_reading")) / 60
+    return paired.withColumn("gap_minutes", F.floor(gap).cast("bigint"))

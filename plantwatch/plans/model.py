@@ -75,6 +75,9 @@ class TelemetryModel:
 
     @cached_property
     def fact(self) -> DataFrame:
+        if "validated" in self.__dict__ or self.raw_readings:
+            return conform.fact_from_flagged(self.validated, self.sensor_lookup, self.broadcast_rows,
+                                             self.registry_rows)
         return conform.fact_measurement_long(self.valid, self.sensor_lookup, self.broadcast_rows,
                                              self.registry_rows)
 

@@ -273,6 +273,13 @@ def missing_delivery_days(spark: SparkSession, base: str) -> DataFrame:
     return _union([lineage.missing_delivery_days(df, name) for name, df in _all_tables(spark, base).items()])
 
 
+def sensor_replacement_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed and asset path, each sensor replacement with the time no sensor reported."""
+    m = model(spark, base)
+    history = registry.registry_sensor_history(m.bronze_registries)
+    return registry.replacement_gaps(history, conform.narrow_readings(m.valid))
+
+
 # -- raw typing and spec-driven checks --------------------------------------------
 def raw_typed_with_rescue(spark: SparkSession, base: str) -> DataFrame:
     """Speed readings typed by declared source types, misfits kept as JSON in ``_rescued_data``."""

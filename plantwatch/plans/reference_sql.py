@@ -583,3 +583,19 @@ FROM speed_readings
 """
 
 REFERENCE_SQL["raw_typed_with_rescue"] = RAW_TYPED_WITH_RESCUE_SQL
+
+SENSOR_REPLACEMENT_GAPS_SQL = f"""
+WITH h AS ({REGISTRY_SENSOR_HISTORY_SQL}),
+r AS (SELECT feed, sensor_id, min(event_ts) AS first_reading, max(event_ts) AS last_reading
+      FROM ({_VALID_NARROW}) GROUP BY ALL),
+s AS (SELECT h.feed, h.Path, h.sensor_id, h.installed, r.first_reading, r.last_reading
+      FROM h LEFT JOIN r ON h.feed = r.feed AND h.sensor_id = r.sensor_id),
+p AS (SELECT feed, Path,
+        lag(sensor_id) OVER w AS old_sensor_id, lag(last_reading) OVER w AS old_last_reading,
+        sensor_id AS new_sensor_id, installed AS new_installed, first_reading AS new_first_reading
+      FROM s WINDOW w AS (PARTITION BY feed, Path ORDER BY installed ASC NULLS FIRST, sensor_id))
+SELECT *, CAST(floor((epoch(new_first_reading) - epoch(old_last_reading)) / 60) AS BIGINT) AS gap_minutes
+FROM p WHERE old_sensor_id IS NOT NULL
+"""
+
+REFERENCE_SQL["sensor_replacement_gaps"] = SENSOR_REPLACEMENT_GAPS_SQL

@@ -212,7 +212,7 @@ def test_global_row_number_matches_sort(spark):
 def test_top_k_per_group_matches_brute_force(spark):
     rows = [(g, i, (i * 37 + g * 11) % 50) for g in range(3) for i in range(200)]
     df = spark.createDataFrame(rows, "g int, i int, v int")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], 7, buckets=8).collect()
+    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("i").asc()], 7, max_slice_rows=30).collect()
     for g in range(3):
         want = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:7]
         mine = sorted([r for r in got if r.g == g], key=lambda r: r["rank"])
