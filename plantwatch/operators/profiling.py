@@ -96,10 +96,16 @@ def uid_pattern_failures(df: DataFrame, table_name: str, pattern: str) -> DataFr
         F.lit(table_name).alias("table_name"), "UID", "_source_file")
 
 
-def approx_active_sensors(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per feed and UTC event day, distinct sensors estimated by HyperLogLog++ (relative sd ``rsd``)."""
+def approx_active_sensors(valid: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per feed and UTC event day, distinct sensors estimated with an HLL sketch.
+
+    DataSketches HLL with 2^lg_k buckets: exact while a group's sensors fit
+    its small-cardinality modes, about 1.04/sqrt(2^lg_k) relative standard
+    error beyond (0.8% at lg_k 14, so 5% is six standard errors). Sketches
+    merge across partitions, so a group never needs its ids in one place.
+    """
     return valid.groupBy("feed", F.to_date("event_ts").alias("event_date")).agg(
-        F.approx_count_distinct("sensor_id", rsd).cast("bigint").alias("active_sensors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", lg_k)).cast("bigint").alias("active_sensors"))
 
 
 def quarantine_sample(flagged: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:

@@ -246,7 +246,7 @@ def uid_format_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_active_sensors_daily(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.approx_active_sensors(conform.narrow_readings(model(spark, base).valid), rsd=0.01)
+    return profiling.approx_active_sensors(conform.narrow_readings(model(spark, base).valid), lg_k=14)
 
 
 def quarantine_inspection_sample(spark: SparkSession, base: str, k: int = 5, seed: int = 7) -> DataFrame:

@@ -331,8 +331,8 @@ NATURAL_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     for f in _FEEDS)
 
 _VALID_NARROW = " UNION ALL ".join(
-    f"SELECT '{f}' AS feed, UID, sensor_id, \"timestamp\" AS event_ts, _ingest_ts, _ingest_date, _source_file "
-    f"FROM ({_flags(f)}) WHERE _is_valid" for f in _FEEDS)
+    f"SELECT '{f}' AS feed, UID, sensor_id, \"timestamp\" AS event_ts, _ingest_ts AT TIME ZONE 'UTC' AS _ingest_ts, "
+    f"_ingest_date, _source_file FROM ({_flags(f)}) WHERE _is_valid" for f in _FEEDS)
 
 DEDUPE_READINGS_BY_UID_SQL = f"""
 SELECT feed, UID, w.sensor_id AS sensor_id, w.event_ts AS event_ts, w._ingest_ts AS _ingest_ts,
@@ -422,7 +422,7 @@ WHERE UID IS NOT NULL AND NOT regexp_full_match(UID, '[0-9a-fA-F-]{36}')
 """
 
 FEED_FRESHNESS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS feed, max(_ingest_ts) AS last_ingest_ts, max(_ingest_date) AS last_ingest_date, "
+    f"SELECT '{t}' AS feed, max(_ingest_ts) AT TIME ZONE 'UTC' AS last_ingest_ts, max(_ingest_date) AS last_ingest_date, "
     f"CAST((epoch_us(TIMESTAMPTZ '2026-02-13 02:00:00+00') - epoch_us(max(_ingest_ts))) // 60000000 AS BIGINT) "
     f"AS lag_minutes, (epoch_us(TIMESTAMPTZ '2026-02-13 02:00:00+00') - epoch_us(max(_ingest_ts))) // 60000000 > 1440 "
     f"AS stale FROM {t}" for t in _TABLES)
