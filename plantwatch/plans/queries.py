@@ -312,5 +312,3 @@ def derived_columns_eval(spark: SparkSession, base: str) -> DataFrame:
             out.append(quality.derived_values(load_feed(spark, base, s), s))
     return _union(out)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "F", "DataFrame", "SparkSession")]
