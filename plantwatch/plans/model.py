@@ -93,12 +93,12 @@ class TelemetryModel:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return anomaly.scored(self.health, self.stats, self.broadcast_rows, self.registry_rows)
+        """Every health row with its component's baseline and scores (baseline by window, one pass)."""
+        return anomaly.scored_in_one_pass(self.health)
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return anomaly.component_anomalies(self.health, self.stats, self.thresholds, self.broadcast_rows,
-                                           self.registry_rows)
+        return anomaly.anomalies_from_scored(self.scored, self.thresholds)
 
     @cached_property
     def recommendations(self) -> DataFrame:
