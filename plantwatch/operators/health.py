@@ -127,16 +127,20 @@ def rolling_baseline(health: DataFrame, span_minutes: int = 60) -> DataFrame:
                       "z_velocity")
 
 
-def run_sessions(health: DataFrame, anomalies: DataFrame, gap_minutes: int = 5) -> DataFrame:
+def run_sessions(health: DataFrame, anomalies: DataFrame | None = None, gap_minutes: int = 5) -> DataFrame:
     """Split each component's buckets into sessions at gaps over ``gap_minutes``; summarise each.
 
     ``lag`` marks session starts, a running sum numbers them, then one grouped
-    aggregate summarises. Anomalous buckets are flagged by a join on the
-    bucket key before the window, so no second pass is needed.
+    aggregate summarises. Anomalous buckets come from ``anomalies`` (joined on
+    the bucket key), or, without it, from a column ``_anom`` of ``health``
+    that is non-NULL on anomalous buckets.
     """
-    flagged = health.select("component_key", "time_bucket", "avg_speed_hz", "avg_temp_c").join(
-        anomalies.select("component_key", "time_bucket", F.lit(1).alias("_anom")),
-        on=["component_key", "time_bucket"], how="left")
+    if anomalies is None:
+        flagged = health.select("component_key", "time_bucket", "avg_speed_hz", "avg_temp_c", "_anom")
+    else:
+        flagged = health.select("component_key", "time_bucket", "avg_speed_hz", "avg_temp_c").join(
+            anomalies.select("component_key", "time_bucket", F.lit(1).alias("_anom")),
+            on=["component_key", "time_bucket"], how="left")
     w = Window.partitionBy("component_key").orderBy("time_bucket")
     gap = F.col("time_bucket").cast("long") - F.lag(F.col("time_bucket").cast("long")).over(w)
     start = F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)

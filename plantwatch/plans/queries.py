@@ -127,8 +127,11 @@ def maintenance_risk_ranking(spark: SparkSession, base: str) -> DataFrame:
 
 
 def machine_run_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Operating sessions per component; anomalous buckets are flagged on the scored rows in the same pass."""
     m = model(spark, base)
-    return health.run_sessions(m.health, m.anomalies, gap_minutes=5)
+    reasons = anomaly.reasons_for(F.col("z_temp"), F.col("z_vibration_velocity"), m.thresholds)
+    flagged = m.scored.withColumn("_anom", F.when(F.size(reasons) > 0, F.lit(1)))
+    return health.run_sessions(flagged, None, gap_minutes=5)
 
 
 def machine_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
