@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 
 from plantwatch.session import build_session
 
+# Python workers import the library as well, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 def data_dir(name: str) -> str:
     root = os.environ["TEST_DATA_DIR"]
