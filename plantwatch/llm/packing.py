@@ -15,6 +15,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,10 @@ from plantwatch.llm.batches import slices, text as text_of
 SEQUENCE_TOKENS = 4096
 GROUP = 128
 END_OF_DOCUMENT = 2
+#: A special token of the tokenizer that parts texts, and how many texts it parts at once.
+SEPARATOR, AT_ONCE = "<|endoftext|>", 1000
+#: Stretches of text whose ids a worker remembers.
+MOST_PARTS = 300_000
 #: Characters of text whose tokens are in memory at once, give or take one document.
 TEXT_BYTES = 4 << 20
 
@@ -107,21 +112,71 @@ def fill(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
     return windows
 
 
-def token_ids(texts: pa.Array, tokenizer) -> Iterator[np.ndarray]:
-    """The ids of each text. The tokenizer must drop blanks and never join what they part, so each distinct
-    stretch between blanks is encoded once."""
-    parts = pc.split_pattern(texts, " ")
-    coded = parts.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    starts = np.cumsum(lengths) - lengths
-    table = np.fromiter((i for ids in found for i in ids), "<u4", int(lengths.sum()))
-    codes = coded.indices.to_numpy()
-    ends = np.cumsum(pc.list_value_length(parts).to_numpy())
-    for start, end in zip([0, *ends[:-1]], ends, strict=True):
-        own = codes[start:end]
-        size = lengths[own]
-        yield table[np.arange(size.sum()) + np.repeat(starts[own] - np.cumsum(size) + size, size)]
+def encoded(parts: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all parts, and where those of each start and how many they are.
+
+    Parts go to the tokenizer many at a time, between special tokens; those that hold it go alone."""
+    special = tokenizer.token_to_id(SEPARATOR)
+    alone = {i: tokenizer.encode(p, add_special_tokens=False).ids for i, p in enumerate(parts) if SEPARATOR in p}
+    clean = ["" if i in alone else p for i, p in enumerate(parts)] if alone else parts
+    texts = [SEPARATOR.join([*clean[i : i + AT_ONCE], ""]) for i in range(0, len(clean), AT_ONCE)]
+    ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4") for t in texts]
+    table = np.concatenate([*ids, np.zeros(0, "<u4")])
+    ends = np.flatnonzero(table == special)
+    starts = np.concatenate(([0], ends[:-1] + 1))[: len(ends)]
+    lengths = ends - starts
+    for i, own in alone.items():
+        starts[i], lengths[i] = len(table), len(own)
+        table = np.append(table, np.array(own, "<u4"))
+    return table, starts, lengths
+
+
+class Vocabulary:
+    """The ids of the stretches between blanks that a worker has met. The tokenizer must ignore the case of
+    ASCII letters, drop blanks and never join what they part, or letters with the points and commas behind."""
+
+    def __init__(self, file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(file)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.table, self.starts, self.lengths = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, parts: list[str]) -> np.ndarray:
+        """The number of each part."""
+        if len(self.numbers) > MOST_PARTS:
+            self.forget()
+        new = [p for p in parts if p not in self.numbers]
+        if new:
+            table, starts, lengths = encoded(new, self.tokenizer)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+            self.starts = np.concatenate((self.starts, starts + len(self.table)))
+            self.lengths = np.concatenate((self.lengths, lengths))
+            self.table = np.concatenate((self.table, table))
+        return np.fromiter((self.numbers[p] for p in parts), np.int64, len(parts))
+
+    def token_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        plain = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        plain = pc.replace_substring_regex(plain, r"([a-z])([.,]+) ", r"\1 \2 ")
+        # Special tokens are told by their case.
+        parts = pc.split_pattern(pc.if_else(pc.match_substring(texts, "<|"), texts, plain), " ")
+        coded = parts.flatten().dictionary_encode()
+        codes = self.learn(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(parts).to_numpy())
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            own = codes[start:end]
+            size = self.lengths[own]
+            yield self.table[np.arange(size.sum()) + np.repeat(self.starts[own] - np.cumsum(size) + size, size)]
+
+
+@lru_cache(1)
+def vocabulary(file: str) -> Vocabulary:
+    return Vocabulary(file)
 
 
 def pack_documents(
@@ -137,10 +192,7 @@ def pack_documents(
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        known = vocabulary(tokenizer_file)
         number = TaskContext.get().partitionId() << 33
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
@@ -161,7 +213,7 @@ def pack_documents(
         for whole in batches:
             for batch in slices(whole, TEXT_BYTES):
                 full = []
-                for doc_id, ids in zip(batch.column(0).to_pylist(), token_ids(batch.column(1), tokenizer), strict=True):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), known.token_ids(batch.column(1)), strict=True):
                     piece = Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.array(end, "<u4")))
                     while len(piece.ids) >= capacity:
                         first, piece = piece.cut(capacity)

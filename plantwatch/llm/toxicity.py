@@ -33,8 +33,16 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâäæçèéêëìíîïñòóôöù
 SWAP, PART, REPEAT = 1.0, 0.5, 0.3
 LONGEST = 40
 BUCKETS = 1 << 20
+#: Words that a reader remembers at once.
+MOST_WORDS = 1 << 18
 PREFIXES = (4, 5, 6)
 
+SIGNS = len(LETTERS) + 1
+#: Number of each letter by code point; the others, the last entry's included, have 0.
+SIGN_OF = np.zeros(512, np.int64)
+SIGN_OF[[ord(x) for x in LETTERS]] = range(1, SIGNS)
+PART_CHARS = 1 << 20
+
 EDGES = re.compile(r"^[\W\d_]+|[\W_]+$")
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+€(*#._\-]+[^\W\d_]|^[\d@$!|]+[^\W\d_]{2}|([^\W\d_])\1\1")
 PARTED = re.compile(r"(?<!\S)[^\W_](?:[ ._\-*][^\W_]){3,}(?!\S)")
@@ -81,33 +89,42 @@ class CharacterModel:
         return min((cost + self.cost(state, " "), clear) for state, (cost, clear) in best.items())[1] + word[LONGEST:]
 
 
+def count_trigrams(text: str, context: int, counts: np.ndarray) -> None:
+    """Adds the trigrams that end behind the first `context` characters. All but letters part words."""
+    signs = SIGN_OF[np.minimum(np.frombuffer(("  " + text.lower() + " ").encode("utf-32-le", "replace"), "<u4"), len(SIGN_OF) - 1)]
+    last, middle = signs[2 + context :], signs[1 + context : -1]
+    first = np.where(middle > 0, signs[context:-2], 0)
+    inside = (last > 0) | (middle > 0)
+    counts += np.bincount((first * SIGNS**2 + middle * SIGNS + last)[inside], minlength=len(counts))
+
+
 def trigram_counts(docs: DataFrame, text: str = "text") -> dict[str, int]:
     """Letter trigrams of the words of all documents. Their number is bounded by the alphabet."""
 
     def compute(texts: pa.Array) -> list:
-        words: Counter = Counter()
+        counts = np.zeros(SIGNS**3, np.int64)
         for whole in texts.to_pylist():
-            words.update(whole.lower().split())
-        grams: Counter = Counter()
-        for word, n in words.items():
-            word = EDGES.sub("", word)
-            if word and not word.strip(LETTERS):
-                padded = f"  {word} "
-                for i in range(len(padded) - 2):
-                    grams[padded[i : i + 3]] += n
-        found = [{"gram": g, "n": n} for g, n in grams.items() if not g.strip(LETTERS + " ")]
+            for start in range(0, len(whole), PART_CHARS):
+                count_trigrams(whole[max(0, start - 2) : start + PART_CHARS], min(start, 2), counts)
+        seen = np.flatnonzero(counts)
+        found = [{"gram": g, "n": n} for g, n in zip(seen.tolist(), counts[seen].tolist(), strict=True)]
         return [[found] + [[]] * (len(texts) - 1)]
 
-    found = extend(docs, [text_of(text)], "grams array<struct<gram: string, n: long>>", compute, [])
+    found = extend(docs, [text_of(text)], "grams array<struct<gram: int, n: long>>", compute, [])
     total = found.select(F.explode("grams").alias("g")).groupBy("g.gram").agg(F.sum("g.n").alias("n"))
-    return {r["gram"]: r["n"] for r in total.collect()}
+    signs = " " + LETTERS
+    return {signs[g // SIGNS**2] + signs[g // SIGNS % SIGNS] + signs[g % SIGNS]: n for g, n in total.collect()}
 
 
 class Reader:
-    """Turns texts into the numbers of their features: clear words and their first letters."""
+    """Turns texts into the numbers of their features: clear words and their first letters.
 
-    def __init__(self, trigrams: dict[str, int]):
-        self.model, self.known = CharacterModel(trigrams), {}
+    Only the features in `telling` are looked for, if it is given."""
+
+    def __init__(self, trigrams: dict[str, int], telling: set[int] | None = None):
+        self.model, self.telling = CharacterModel(trigrams), telling
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.dull: set[str] = set()
 
     def word(self, word: str) -> tuple[int, ...]:
         clear = EDGES.sub("", word)
@@ -121,13 +138,20 @@ class Reader:
         lowered = text.lower()
         words = set(lowered.split())
         words.update(re.sub(r"[ ._\-*]", "-", m[0]) for m in PARTED.finditer(lowered))
-        if len(self.known) > 1 << 20:
+        if len(self.known) + len(self.dull) > MOST_WORDS:
             self.known.clear()
+            self.dull.clear()
         found: set[int] = set()
-        for word in words:
+        for word in words - self.dull:
             numbers = self.known.get(word)
             if numbers is None:
-                numbers = self.known[word] = self.word(word)
+                numbers = self.word(word)
+                if self.telling is not None:
+                    numbers = tuple(n for n in numbers if n in self.telling)
+                if numbers:
+                    self.known[word] = numbers
+                else:
+                    self.dull.add(word)
             found.update(numbers)
         return np.fromiter(found, np.int64, len(found))
 
@@ -197,7 +221,7 @@ def scorer(shared) -> Callable[[pa.Array], list]:
             trigrams, kept, values, bias = shared.value
             weights = np.zeros(BUCKETS, np.float32)
             weights[kept] = values
-            state.extend((Reader(trigrams), weights, bias))
+            state.extend((Reader(trigrams, set(kept.tolist())), weights, bias))
         reader, weights, bias = state
         sums = np.array([weights[reader.features(t)].sum() for t in texts.to_pylist()], float)
         return [1 / (1 + np.exp(-np.clip(bias + sums, -30, 30)))]

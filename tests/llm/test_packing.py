@@ -18,7 +18,7 @@ def test_differencing_uses_each_item_once_and_balances():
 
 
 def test_pieces_restore_every_document_and_fill_sequences(spark):
-    texts = [None, "", "  two  words\n\there ", "É<|endoftext|> x", "again again " * 9000, *(f"Text no. {i} " * (i % 97) for i in range(400))]
+    texts = [None, "", "  two  words\n\there ", "É<|endoftext|> x", "A<|ENDOFTEXT|> X", "it's. It'S, so.) a., B.. 'S. x.\ny, e\u0301. 12.5, c.", "\u0301a\u00a0B. \x1cc", "again again " * 9000, *(f"Text no. {i} " * (i % 97) for i in range(400))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int").coalesce(2)
     tokenizer = Tokenizer.from_file(FILE)
     found, sequences = defaultdict(list), defaultdict(list)
