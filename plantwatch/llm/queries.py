@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.llm import contamination, near_duplicates, packing, secret_scan, toxicity
+from plantwatch.llm import contamination, near_duplicates, packing, secret_scan, spot_signatures, toxicity, web_archive
+from plantwatch.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -79,3 +80,15 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.pack_documents(table(spark, base, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of documents and of edited copies, and how alike they are."""
+    return spot_signatures.compare_neighbours(table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The records of all pages, read back from the bundles that they were written to."""
+    folder = new_run_folder(spark, "web-archive")
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
+    return web_archive.read_records(web_archive.write_bundles(table(spark, base, "pages"), folder), folder)
