@@ -126,7 +126,7 @@ def write_bundles(pages: DataFrame, folder: str, id: str = "page_id", url: str =
             nonlocal name, file, frames, data, entries
             if file is None:
                 name, frames = f"{TaskContext.get().partitionId()}-{uuid.uuid4().hex}.warc.zst", []
-                file = store.open_output_stream(f"{path}/{name}")
+                file = store.open_output_stream(f"{path}/{name}", compression=None)
             packed = packer.compress(bytes(data))
             file.write(packed)
             rows = [{"record_id": r, "bundle": name, "frame": len(frames), "start": s, "length": n} for r, s, n in entries]
