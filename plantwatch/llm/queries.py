@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.llm import contamination, near_duplicates, packing, secret_scan, spot_signatures, toxicity, web_archive
+from plantwatch.llm import (
+    contamination, context_mixing, near_duplicates, packing, personal_data, quality, secret_scan, spot_signatures, toxicity, web_archive,
+)
 from plantwatch.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -76,6 +78,25 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return span_digest(secret_scan.find_secrets(table(spark, base, "documents"), keep=["doc_id"]), "secrets", secret_scan.SHAPES)
 
 
+def personal_data_in_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Mail and IP addresses, payment cards and phone numbers in each document, and identifiers known by their context."""
+    return span_digest(personal_data.find_personal_data(table(spark, base, "documents")), "personal_data", personal_data.KINDS)
+
+
+def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each text is, by word counts and by the language model learned from four fifths of the documents."""
+    held_out = fold() == 1
+    scored = context_mixing.score_texts(table(spark, base, "documents"), ~held_out)
+    return scored.withColumn("held_out", held_out)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How good each document is, learned from the labels of four fifths of the documents, and whether to keep it."""
+    labelled = labelled_documents(spark, base).where(fold() != 0)
+    scored = quality.score_quality(table(spark, base, "documents"), labelled, keep=["doc_id"])
+    return scored.select("doc_id", (fold() == 0).alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("keep"))
+
+
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = packing.pack_documents(table(spark, base, "documents"), tokenizer_file())
