@@ -12,7 +12,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,15 +30,20 @@ REDACTED = "[secret]"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Base64 whose first byte opens a DER sequence or whose first bytes name an OpenSSH key, over any number of lines.
-BASE64_KEY = re.compile(
-    r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{14,}(?:(?:\\n|\r?\n)[A-Za-z0-9+/]+)*"
+#: Base64 whose first byte opens a DER sequence or whose first bytes name an OpenSSH key.
+KEY_START = re.compile(r"(?:M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{14}")
+#: Between lines of base64, which may be indented. Line ends may be escaped, as in JSON.
+LINE_END = re.compile(r"(?:(?:\\r)?\\n|\r?\n)[ \t]*")
+#: Such a start and all base64 lines after it, which may hold several keys.
+BASE64_LINES = re.compile(
+    rf"(?:(?<![A-Za-z0-9+/])|(?<=\\n)){KEY_START.pattern}[A-Za-z0-9+/]*(?:{LINE_END.pattern}[A-Za-z0-9+/]+)*"
 )
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-LINE_END = re.compile(r"\\n|\r?\n")
 OPENSSH = b"openssh-key-v1\0"
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+#: Items that the sequence of a private key has at most (RSA with more than two primes).
+MOST_ITEMS = 10
 
 
 def der_item(data: bytes, at: int) -> tuple[int, int, int] | None:
@@ -55,27 +62,27 @@ def der_item(data: bytes, at: int) -> tuple[int, int, int] | None:
 
 
 def der_items(data: bytes, start: int, end: int) -> list[tuple[int, int, int]]:
-    """The items that fill the range exactly, else none."""
+    """The items that fill the range exactly, else none; none either if there are more than a key has."""
     items = []
     while start < end:
         item = der_item(data, start)
-        if item is None or item[2] > end:
+        if item is None or item[2] > end or len(items) == MOST_ITEMS:
             return []
         items.append(item)
         start = item[2]
     return items
 
 
-def key_length(data: bytes) -> int:
-    """Length of the private key that the data starts with; 0 if it doesn't start with one."""
-    if data.startswith(OPENSSH):
-        at = len(OPENSSH)
+def key_length(data: bytes, start: int = 0) -> int:
+    """Length of the private key that starts there; 0 if none does."""
+    if data.startswith(OPENSSH, start):
+        at = start + len(OPENSSH)
         for field in range(6):  # cipher, key derivation, its options, number of keys, public key, private keys
             if at + 4 > len(data):
                 return 0
             at += 4 if field == 3 else 4 + int.from_bytes(data[at : at + 4])
-        return at if at <= len(data) else 0
-    whole = der_item(data, 0)
+        return at - start if at <= len(data) else 0
+    whole = der_item(data, start)
     if whole is None or whole[0] != SEQUENCE or whole[2] > len(data):
         return 0
     items = der_items(data, whole[1], whole[2])
@@ -88,20 +95,43 @@ def key_length(data: bytes) -> int:
     if wrapped or encrypted:
         named = der_items(data, *items[-2 if encrypted else 1][1:])
         wrapped = encrypted = bool(named) and named[0][0] == OBJECT_ID
-    return whole[2] if numbers or curve or wrapped or encrypted else 0
-
-
-def base64_key_end(found: str) -> int:
-    """Where the key at the start of the base64 lines ends; 0 if there is none."""
-    letters = LINE_END.sub("", found)
-    length = key_length(base64.b64decode(letters[: len(letters) // 4 * 4] + {2: letters[-2:] + "==", 3: letters[-3:] + "="}.get(len(letters) % 4, "")))
-    wanted, end = -(-length * 4 // 3), 0
-    for line in re.finditer(r"[A-Za-z0-9+/]+", LINE_END.sub(lambda m: " " * len(m[0]), found)):
-        if wanted <= 0:
-            break
-        end = min(line.end(), line.start() + wanted)
-        wanted -= end - line.start()
-    return end
+    return whole[2] - start if numbers or curve or wrapped or encrypted else 0
+
+
+def decoded(letters: str) -> bytes:
+    """The bytes of unpadded base64; a single letter left over has none."""
+    whole = letters[: len(letters) - (len(letters) % 4 == 1)]
+    return base64.b64decode(whole + "=" * (-len(whole) % 4))
+
+
+def base64_keys(found: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in base64 lines. A key starts with a line or right behind another key."""
+    lines, at = [], 0
+    for end in [*LINE_END.finditer(found), None]:
+        lines.append((at, end.start() if end else len(found)))
+        at = end.end() if end else at
+    letters = "".join(found[start:end] for start, end in lines)
+    firsts = [0, *accumulate(end - start for start, end in lines)]
+
+    def place(letter: int) -> int:
+        line = bisect_right(firsts, letter) - 1
+        return lines[line][0] + letter - firsts[line]
+
+    # Four letters are three bytes, so keys may start in four ways; the letters are decoded once for each.
+    data: dict[int, bytes] = {}
+    at = 0
+    while at < len(letters):
+        length = 0
+        if KEY_START.match(letters, at):
+            if at % 4 not in data:
+                data[at % 4] = decoded(letters[at % 4 :])
+            length = key_length(data[at % 4], at // 4 * 3)
+        if length:
+            end = at - (-length * 4 // 3)
+            yield place(at), place(end - 1) + 1
+            at = end
+        else:
+            at = firsts[bisect_right(firsts, at)]
 
 
 def names_algorithm(header: str) -> bool:
@@ -121,9 +151,9 @@ def secrets_in(text: str) -> Iterator[tuple[int, int, int]]:
         yield m.start(), 1, m.end()
     for m in HEX.finditer(text):
         yield m.start(), 2, m.end()
-    for m in BASE64_KEY.finditer(text):
-        if end := base64_key_end(m[0]):
-            yield m.start(), 3, m.start() + end
+    for m in BASE64_LINES.finditer(text):
+        for start, end in base64_keys(m[0]):
+            yield m.start() + start, 3, m.start() + end
     for m in HEX_KEY.finditer(text):
         if length := key_length(binascii.unhexlify(m[0][: len(m[0]) // 2 * 2])):
             yield m.start(), 3, m.start() + 2 * length

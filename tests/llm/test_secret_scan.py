@@ -46,6 +46,22 @@ def test_base64_key_over_lines_ends_where_its_length_says():
     assert (3, digits) in kinds(digits)
 
 
+def test_every_key_of_a_list_and_indented_keys():
+    def short_key(i: int) -> str:
+        wrapped = der(2, b"\0") + der(0x30, der(6, b"\x2b\x65\x70")) + der(4, der(4, bytes([i]) * 32))
+        return base64.b64encode(der(0x30, wrapped)).decode()
+
+    keys = [short_key(i) for i in range(5)]
+    assert len(keys[0]) == 64 and "=" not in keys[0]
+    certificate = "MIIB" + "A" * 60
+    assert kinds("\n".join([certificate, *keys[:3], "afterwards", *keys[3:]])) == [(3, key) for key in keys]
+    assert kinds("".join(keys)) == [(3, key) for key in keys]
+    letters = base64.b64encode(made_up_key()).decode().rstrip("=")
+    for line_end in ("\n    ", "\r\n\t", "\\n", "\\r\\n"):
+        lines = line_end.join(letters[i : i + 64] for i in range(0, len(letters), 64))
+        assert kinds(f"key: |{line_end}{lines}{line_end}{keys[0]}") == [(3, lines), (3, keys[0])]
+
+
 def test_signed_tokens_name_an_algorithm():
     def token(header: dict) -> str:
         return base64.urlsafe_b64encode(json.dumps(header).encode()).decode().rstrip("=") + ".e30.c2ln"
