@@ -2,7 +2,9 @@
 
 import random
 
-from plantwatch.llm.quality import score_quality
+import numpy as np
+
+from plantwatch.llm.quality import SURE, WEIGHT, Classifier, chance, handed_sums, score_quality, slope_and_bend
 
 WORDS = [a + b for a in ("gar", "riv", "mor", "pla", "win") for b in ("den", "er", "ning", "nt", "dow", "ter", "low")]
 
@@ -27,3 +29,19 @@ def test_held_out_pages_and_odd_rows(spark):
     assert all((r["quality_score"] >= 0.5) == (r["doc_id"] % 4 != 0) for r in scored if r["doc_id"] < 900)
     assert score_quality(docs, labelled.limit(0)).first()["quality_score"] == 0.5
     assert score_quality(docs.limit(0), labelled).count() == 0
+
+
+def test_every_document_that_a_view_is_sure_of_counts(spark):
+    draw = np.random.default_rng(1)
+    views = [draw.integers(0, 8, (30_000, 2)).astype(float) for _ in range(2)]
+    both = [Classifier([np.arange(7) + 0.5] * 2) for _ in views]
+    for one in both:
+        one.weights = draw.normal(0, 3, len(one.weights))
+    pool = spark.createDataFrame(list(zip(*(v.tolist() for v in views))), "__content array<float>, __page array<float>").repartition(7)
+    weights = [draw.normal(0, 1, len(one.weights)) for one in both]
+    found = handed_sums(pool, 5, both, weights)
+    for view in (0, 1):
+        p = chance(both[1 - view].logit(views[1 - view]))
+        sure = np.abs(p - 0.5) >= SURE - 0.5
+        wanted = slope_and_bend(both[view].columns(views[view][sure]), p[sure] > 0.5, np.full(sure.sum(), WEIGHT), weights[view])
+        assert sure.sum() > 12_000 and np.allclose(found[view], wanted)
