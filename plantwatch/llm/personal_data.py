@@ -1,7 +1,7 @@
 """Personal data by shape, and unseen identifiers by the words that lead up to them.
 
 Mail addresses, IP addresses, payment cards and phone numbers are found by their shape and seed a
-bootstrap. The two words before a seed are a lexical pattern. A pattern is as good as the share of its
+bootstrap. The word before a seed is a lexical pattern, and so are the two words before it. A pattern is as good as the share of its
 distinct identifiers that are known to be of one kind; what good patterns lead up to becomes known in turn
 and vouches for further patterns in the next round. Texts are read once; the rounds work on the graph of
 patterns and identifiers. Everything is built from SQL functions.
@@ -34,20 +34,24 @@ CONTEXT_CHARS = 80
 
 
 def matches(text: Column, expression: str) -> Column:
-    """Start, end, value and the text before (since the last match) of each match."""
+    """Start, end and value of each match."""
     parts = F.arrays_zip(F.split(text, expression, -1).alias("before"), F.regexp_extract_all(text, F.lit(expression), F.lit(0)).alias("value"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["value"])
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"),
-                               F.substring(part["before"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before")))
+        one = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(part["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], one)).alias("found"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string, before: string>>").alias("found"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string>>").alias("found"))
     return F.aggregate(parts, empty, step, lambda state: state["found"])
 
 
+def context(text: Column, start: Column) -> Column:
+    """The characters before a match, whatever they belong to."""
+    return F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -66,25 +70,25 @@ def holds(kind: str, value: Column) -> Column:
     return F.length(digits(value)).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def of_kind(rank: int, text: Column) -> Column:
+def of_kind(rank: int, text: Column, whole: Column) -> Column:
     """The matches of a kind that hold, with the kind and its rank."""
     kind = KINDS[rank]
     found = F.filter(matches(text, EXPRESSIONS[rank]), lambda m: holds(kind, m["value"]))
     return F.transform(found, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"),
-        m["value"].alias("value"), m["before"].alias("before")))
+        m["value"].alias("value"), context(whole, m["start"]).alias("before")))
 
 
 def by_shape(text: str) -> Column:
     """All matches of the four kinds that hold, by start and then kind. Texts without a kind's sign aren't searched for it."""
     return F.array_sort(F.concat(*(
-        of_kind(rank, F.when(F.contains(F.col(text), F.lit(sign)), F.col(text)).otherwise(F.lit(""))) for rank, sign in enumerate(("@", ".", "", "+")))))
+        of_kind(rank, F.when(F.contains(F.col(text), F.lit(sign)), F.col(text)).otherwise(F.lit("")), F.col(text)) for rank, sign in enumerate(("@", ".", "", "+")))))
 
 
-def pattern(before: Column) -> Column:
-    """The last two words, lower-case; null if there are fewer."""
-    words = F.regexp_extract(F.lower(before), r"(\S+)\s+(\S+)\s*$", 0)
-    return F.when(words != "", F.regexp_replace(F.trim(words), r"\s+", " "))
+def patterns(before: Column) -> Column:
+    """The last word and the last two words, lower-case, as far as there are any."""
+    words = (F.regexp_extract(F.lower(before), expression, 1) for expression in (r"(\S+)\s*$", r"(\S+\s+\S+)\s*$"))
+    return F.filter(F.array(*(F.regexp_replace(w, r"\s+", " ") for w in words)), lambda w: w != "")
 
 
 def vouched(edges: DataFrame, rounds: int) -> DataFrame:
@@ -119,15 +123,15 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     # Where a text has such a word outside all spans, it may be an identifier of an unseen form.
     numbered = F.filter(matches(F.col("text"), NUMBERED), lambda m: ~F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
     others = F.transform(numbered, lambda m: F.struct(
-        m["start"].alias("start"), F.regexp_replace(m["value"], r"[.,;:!?)\]}\"']+$", "").alias("value"), m["before"].alias("before")))
+        m["start"].alias("start"), F.regexp_replace(m["value"], r"[.,;:!?)\]}\"']+$", "").alias("value"), context(F.col("text"), m["start"]).alias("before")))
     found = computed(shaped.select(
         "id", F.concat_ws(":", F.md5("text"), F.col("id").cast("string")).alias("mark"), "spans",
-        F.transform(others, lambda m: F.struct(m["start"].alias("start"), m["value"].alias("value"), pattern(m["before"]).alias("pattern"))).alias("others"),
+        F.transform(others, lambda m: F.struct(m["start"].alias("start"), m["value"].alias("value"), patterns(m["before"]).alias("patterns"))).alias("others"),
     ))
-    seeds = found.select(F.explode("spans").alias("s")).select(pattern(F.col("s.before")).alias("pattern"), "s.value", "s.kind", F.lit(True).alias("eligible"))
-    rest = found.select("mark", F.explode("others").alias("o")).select("mark", "o.*").where("pattern is not null")
-    unseen = rest.select("pattern", "value", F.lit(None).cast("string").alias("kind"), F.col("value").rlike(IDENTIFIER).alias("eligible"))
-    edges = computed(seeds.where("pattern is not null").unionByName(unseen).distinct())
+    seeds = found.select(F.explode("spans").alias("s")).select(F.explode(patterns(F.col("s.before"))).alias("pattern"), "s.value", "s.kind", F.lit(True).alias("eligible"))
+    rest = found.select("mark", F.explode("others").alias("o")).select("mark", "o.*")
+    unseen = rest.select(F.explode("patterns").alias("pattern"), "value", F.lit(None).cast("string").alias("kind"), F.col("value").rlike(IDENTIFIER).alias("eligible"))
+    edges = computed(seeds.unionByName(unseen).distinct())
     added = rest.join(vouched(edges, rounds), "value").groupBy("mark").agg(F.collect_set(F.struct(
         F.col("start"), F.lit(len(KINDS)).alias("rank"), (F.col("start") + F.length("value")).alias("end"), F.concat(F.lit("context_"), "kind").alias("kind"))).alias("added"))
     plain = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))

@@ -49,3 +49,9 @@ def test_unseen_identifiers_by_context(spark):
     assert [tuple(s) for s in found[8]] == [("context_phone", 17, 29)]
     assert found[9] == found[10] == []
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_label_between_two_numbers(spark):
+    texts = [f"Badge: {i}0{i} Phone: +1 555 010 {1000 + i} Room: 1{i}" for i in range(8)] + ["Badge: 77 Phone: 555/010/7777 Room: 12345678"]
+    found = {r["doc_id"]: r["personal_data"] for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in found[8]] == [("context_phone", 17, 29)]
