@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantwatch.llm import (
-    contamination, context_mixing, near_duplicates, packing, personal_data, quality, secret_scan, spot_signatures, toxicity, web_archive,
+    byte_bpe, contamination, context_mixing, near_duplicates, packing, personal_data, quality, secret_scan, spot_signatures, toxicity, web_archive,
 )
 from plantwatch.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENS = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -23,9 +24,14 @@ def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def id_hash(id: str = "doc_id") -> Column:
+    """A number from 0 to 2 ** 32 - 1 that the id, as text, determines."""
+    return F.crc32(F.coalesce(F.col(id).cast("string"), F.lit("")).cast("binary"))
+
+
 def fold(id: str = "doc_id") -> Column:
     """Fifth of the documents that a row belongs to, by the hash of its id."""
-    return F.crc32(F.coalesce(F.col(id).cast("string"), F.lit("")).cast("binary")) % 5
+    return id_hash(id) % 5
 
 
 def joined(spans: Column) -> Column:
@@ -103,6 +109,15 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def byte_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many byte-level tokens each document has, with digests of their ids and of the text that these give back."""
+    ranks = tokenizer_file(BYTE_TOKENS)
+    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(table(spark, base, "documents"), ranks, keep=["doc_id"]), ranks)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprints of documents and of edited copies, and how alike they are."""
     return spot_signatures.compare_neighbours(table(spark, base, "documents"))
