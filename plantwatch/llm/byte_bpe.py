@@ -26,7 +26,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N
 #: A blank with white space (or nothing more) on both sides. Any other blank starts a word.
 INNER_BLANK = r"[\t-\r\x{85}\p{Z}] (?:[\t-\r\x{85}\p{Z}]|$)"
 #: Words that a worker remembers.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
+#: Words, or stretches of a table, that are worked on at once.
+AT_ONCE = 100_000
 #: Bytes up to which words are encoded together. A longer one, of which one place after the other changes, goes alone.
 SHORT = 100
 
@@ -178,7 +180,8 @@ class Vocabulary:
             known = {w: [self.ranks[w]] for w in words if w in self.ranks}
             short = [w for w in words if w not in known and len(w) <= SHORT]
             long = [w for w in words if w not in known and len(w) > SHORT]
-            known.update(zip(short, merged_together(short, self.pairs), strict=True))
+            for i in range(0, len(short), AT_ONCE):
+                known.update(zip(short[i : i + AT_ONCE], merged_together(short[i : i + AT_ONCE], self.pairs), strict=True))
             known.update(zip(long, merged(long, self.ranks), strict=True))
             ids = [[i for w in own for i in known[w]] for own in split]
             sizes = np.array([len(x) for x in ids], np.int64)
@@ -213,7 +216,7 @@ class Vocabulary:
         count = np.concatenate([*counts, np.zeros(0, np.int64)]).astype(np.int64)
         sizes = self.sizes[code]
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(count)))]
-        ids = self.table[gathered(self.starts[code], sizes)]
+        ids = gathered(self.table, self.starts[code], sizes)
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
         return lists.take(pa.array(np.argsort(np.concatenate((easy, hard)), kind="stable")))
 
@@ -222,14 +225,18 @@ class Vocabulary:
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         count = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
         sizes = self.token_sizes[ids]
-        data = self.token_bytes[gathered(self.token_starts[ids], sizes)]
+        data = gathered(self.token_bytes, self.token_starts[ids], sizes)
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(count)))].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
-def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places of stretches of a table, one behind the other."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+def gathered(table: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Stretches of a table, one behind the other."""
+    found = [table[:0]]
+    for i in range(0, len(sizes), AT_ONCE):
+        size = sizes[i : i + AT_ONCE]
+        found.append(table[np.arange(size.sum()) + np.repeat(starts[i : i + AT_ONCE] - np.cumsum(size) + size, size)])
+    return np.concatenate(found)
 
 
 @lru_cache(2)
@@ -247,6 +254,19 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", split: st
     return extend(docs, [text_of(text)], "token_ids array<int>", lambda texts: [vocabulary(ranks_file, split).encode(texts)], keep)
 
 
+def round_trips(docs: DataFrame, ranks_file: str, text: str = "text", split: str = SPLIT, keep: list[str] | None = None) -> DataFrame:
+    """Adds token_ids as `encode_texts` does, and decoded (binary), the bytes that they stand for.
+
+    For checking a vocabulary against a corpus, in one pass over the texts.
+    """
+    def both(texts: pa.Array) -> list[pa.Array]:
+        known = vocabulary(ranks_file, split)
+        ids = known.encode(texts)
+        return [ids, known.decode(ids)]
+
+    return extend(docs, [text_of(text)], "token_ids array<int>, decoded binary", both, keep)
+
+
 def decode_ids(docs: DataFrame, ranks_file: str, ids: Column | str = "token_ids", split: str = SPLIT, keep: list[str] | None = None) -> DataFrame:
     """Adds decoded (binary), the bytes that each list of ids stands for; null stands for none.
 

@@ -111,8 +111,7 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def byte_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many byte-level tokens each document has, with digests of their ids and of the text that these give back."""
-    ranks = tokenizer_file(BYTE_TOKENS)
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(table(spark, base, "documents"), ranks, keep=["doc_id"]), ranks)
+    coded = byte_bpe.round_trips(table(spark, base, "documents"), tokenizer_file(BYTE_TOKENS), keep=["doc_id"])
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -4,7 +4,7 @@ import random
 
 import tiktoken
 
-from plantwatch.llm.byte_bpe import decode_ids, encode_texts
+from plantwatch.llm.byte_bpe import decode_ids, encode_texts, round_trips
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -24,6 +24,8 @@ def test_ids_equal_the_library_and_give_the_text_back(spark):
         text = texts[row["doc_id"]] or ""
         assert row["token_ids"] == library.encode_ordinary(text), text
         assert bytes(row["decoded"]) == text.encode()
+    for row in round_trips(docs.where("doc_id < 500"), FILE, keep=["doc_id"]).collect():
+        assert (row["token_ids"], bytes(row["decoded"])) == (library.encode_ordinary(texts[row["doc_id"]] or ""), (texts[row["doc_id"]] or "").encode())
     assert encode_texts(docs.limit(0), FILE).count() == 0
     half = spark.createDataFrame([([ranks["中".encode()[:1]]],), (None,)], "token_ids array<int>")
     assert [bytes(r["decoded"]) for r in decode_ids(half, FILE).collect()] == ["中".encode()[:1], b""]
