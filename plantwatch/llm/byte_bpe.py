@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import extend, text as text_of
+from plantwatch.llm.batches import extend, slices, text as text_of
 
 #: How texts are split into words that are encoded apart.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -29,6 +29,8 @@ INNER_BLANK = r"[\t-\r\x{85}\p{Z}] (?:[\t-\r\x{85}\p{Z}]|$)"
 MOST_WORDS = 500_000
 #: Words, or stretches of a table, that are worked on at once.
 AT_ONCE = 100_000
+#: Characters of text that are encoded at once, give or take one text.
+TEXT_BYTES = 6 << 20
 #: Bytes up to which words are encoded together. A longer one, of which one place after the other changes, goes alone.
 SHORT = 100
 
@@ -193,6 +195,11 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = [self.encode_slice(piece.column(0)) for piece in slices(batch, TEXT_BYTES)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+    def encode_slice(self, texts: pa.Array) -> pa.Array:
         plain = pc.invert(pc.match_substring_regex(texts, INNER_BLANK)).to_numpy(zero_copy_only=False)
         easy, hard = np.flatnonzero(plain), np.flatnonzero(~plain)
         if len(self.numbers) > MOST_WORDS:
