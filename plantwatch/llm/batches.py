@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,3 +65,15 @@ def extend(
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return source.mapInArrow(run, schema)
+
+
+def chosen(df: DataFrame, column: str, choose: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text `choose` marks as true, with null as an empty text. Each row goes to Python once."""
+    place = df.columns.index(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole):
+                yield batch.filter(pa.array(choose(batch.column(place).cast(pa.string()).fill_null(""))))
+
+    return df.mapInArrow(run, df.schema)

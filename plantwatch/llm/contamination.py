@@ -273,9 +273,11 @@ def without_spans(text: bytes, spans: list[dict]) -> bytes:
 
 
 def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The documents without benchmark passages, in the same columns. Untouched texts stay as they are; a
-    document that loses all its words goes."""
-    found = find_contamination(docs, items, text, **options)
+    """The documents without benchmark passages, with all their columns, whatever these are called. Untouched texts
+    stay as they are; a document that loses all its words goes."""
+    names = [f"__column_{i}" for i in range(len(docs.columns))]
+    own = names[docs.columns.index(text)]
+    found = find_contamination(docs.toDF(*names), items, own, **options)
 
     def cut(texts: pa.Array, spans: pa.Array) -> list:
         return [[without_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)]]
@@ -283,7 +285,5 @@ def remove_contamination(docs: DataFrame, items: DataFrame, text: str = "text",
     hit = F.size("removal_spans") > 0
     lost = F.aggregate("removal_spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     left = found.where(~hit | (lost < F.col("n_words")))
-    clean = extend(left, [F.when(hit, utf8(text)).otherwise(F.lit(b"")), F.col("removal_spans")], "__clean binary", cut)
-    return clean.select(
-        *(F.when(hit, F.col("__clean").cast("string")).otherwise(F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns)
-    )
+    clean = extend(left, [F.when(hit, utf8(own)).otherwise(F.lit(b"")), F.col("removal_spans")], "__clean binary", cut)
+    return clean.withColumn(own, F.when(hit, F.col("__clean").cast("string")).otherwise(F.col(own))).select(*names).toDF(*docs.columns)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import extend, text as text_of
+from plantwatch.llm.batches import chosen, extend, text as text_of
 
 #: Labelled rows that the classifier is fitted on at most, chosen by the hash of their text.
 MAX_LABELLED = 12_000
@@ -186,16 +186,8 @@ def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 400, pe
     return weights, bias
 
 
-def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", most: int = MAX_LABELLED,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Adds `toxicity` (0 to 1) to the kept columns of every row.
-
-    `labelled` has texts and labels 0 or 1; at most about `most` rows of it are learned from, chosen by the
-    hash of the text. A null text counts as empty; an empty one scores the share of toxic labels. Without
-    labels of both kinds every text does.
-    """
+def fitted(docs: DataFrame, labelled: DataFrame, text: str, label: str, most: int) -> Callable[[pa.Array], np.ndarray]:
+    """What scores texts, learned from the letters of all documents and from labelled texts."""
     trigrams = trigram_counts(docs, text)
     known = labelled.where(F.col(label).isin(0, 1)).select(text_of(text).alias("t"), F.col(label).cast("int").alias("y"))
     total = known.count()
@@ -209,14 +201,27 @@ def score_toxicity(
     sample = extend(known, [F.col("t")], "features binary", read, ["y"]).collect()
     weights, bias = fit_weights([np.frombuffer(r[1], "<i4") for r in sample], np.array([r[0] for r in sample], float))
     kept = np.flatnonzero(weights)
-    shared = docs.sparkSession.sparkContext.broadcast((trigrams, kept, weights[kept], bias))
-    return extend(docs, [text_of(text)], "toxicity double", scorer(shared), keep)
+    return scorer(docs.sparkSession.sparkContext.broadcast((trigrams, kept, weights[kept], bias)))
 
 
-def scorer(shared) -> Callable[[pa.Array], list]:
+def score_toxicity(
+    docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "toxic", most: int = MAX_LABELLED,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Adds `toxicity` (0 to 1) to the kept columns of every row; an input column of that name is replaced.
+
+    `labelled` has texts and labels 0 or 1; at most about `most` rows of it are learned from, chosen by the
+    hash of the text. A null text counts as empty; an empty one scores the share of toxic labels. Without
+    labels of both kinds every text does. Repeated rows score alike.
+    """
+    score = fitted(docs, labelled, text, label, most)
+    return extend(docs, [text_of(text)], "toxicity double", lambda texts: [score(texts)], keep)
+
+
+def scorer(shared) -> Callable[[pa.Array], np.ndarray]:
     state: list = []
 
-    def score(texts: pa.Array) -> list:
+    def score(texts: pa.Array) -> np.ndarray:
         if not state:
             trigrams, kept, values, bias = shared.value
             weights = np.zeros(BUCKETS, np.float32)
@@ -224,12 +229,14 @@ def scorer(shared) -> Callable[[pa.Array], list]:
             state.extend((Reader(trigrams, set(kept.tolist())), weights, bias))
         reader, weights, bias = state
         sums = np.array([weights[reader.features(t)].sum() for t in texts.to_pylist()], float)
-        return [1 / (1 + np.exp(-np.clip(bias + sums, -30, 30)))]
+        return 1 / (1 + np.exp(-np.clip(bias + sums, -30, 30)))
 
     return score
 
 
-def without_toxic(docs: DataFrame, labelled: DataFrame, text: str = "text", threshold: float = 0.5, **options) -> DataFrame:
-    """The documents that score less than `threshold`, in the same columns."""
-    scored = score_toxicity(docs.withColumn("__text", F.col(text)), labelled.withColumnRenamed(text, "__text"), "__text", **options)
-    return scored.where(F.col("toxicity") < threshold).select(*(F.col(f"`{c}`") for c in docs.columns))
+def without_toxic(
+    docs: DataFrame, labelled: DataFrame, text: str = "text", threshold: float = 0.5, label: str = "toxic", most: int = MAX_LABELLED,
+) -> DataFrame:
+    """The documents that score less than `threshold`, with all their columns, whatever these are called."""
+    score = fitted(docs, labelled, text, label, most)
+    return chosen(docs, text, lambda texts: score(texts) < threshold)
