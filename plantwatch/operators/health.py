@@ -34,31 +34,51 @@ def time_bucket(ts: str = "event_ts", grain: str = "minute"):
     return F.date_trunc(grain, F.col(ts))
 
 
-def health_aggregates(fact: DataFrame, grain: str = "minute", streaming: bool = False) -> DataFrame:
-    """Per component and bucket: measurement means and the ON share, without dimension columns.
-
-    On a stream the bucket is an event-time window, so a watermark on
-    ``event_ts`` can retire the state of closed buckets.
-    """
+def health_aggregates(fact: DataFrame, grain: str = "minute") -> DataFrame:
+    """Per component and bucket: measurement means and the ON share, without dimension columns."""
     m = F.col("measurement")
     v = F.col("value_double")
     aggs = [F.avg(F.when(m == name, v)).alias(col) for col, name in HEALTH_MEASURES.items()]
     on, off = (F.count_if((m == "power_state") & (F.col("value_string") == state)) for state in ("ON", "OFF"))
     aggs.append(F.try_divide(on, on + off).alias("power_on_ratio"))
     rows = fact.where(m.isin(list(MEASUREMENT_UNITS)))
-    if streaming:
-        width = {"minute": "1 minute", "hour": "1 hour"}[grain]
-        out = rows.groupBy(F.col("component_key"), F.window("event_ts", width).alias("w")).agg(*aggs)
-        return out.select("component_key", F.col("w.start").alias("time_bucket"), *[a for a in HEALTH_MEASURES],
-                          "power_on_ratio")
     return rows.groupBy(F.col("component_key"), time_bucket("event_ts", grain).alias("time_bucket")).agg(*aggs)
 
 
+def with_component(buckets: DataFrame, dim: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                   dim_rows: int | None = None) -> DataFrame:
+    """Health rows with their component's attributes, NULL when it is unknown."""
+    attrs = broadcast_if_small(dim.select("component_key", *DIM_ATTRS), broadcast_rows, dim_rows)
+    return buckets.join(attrs, on="component_key", how="left")
+
+
 def component_health(fact: DataFrame, dim: DataFrame, grain: str = "minute",
                      broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS, dim_rows: int | None = None) -> DataFrame:
     """One row per component and bucket with data; dimension attributes NULL when unknown."""
-    attrs = broadcast_if_small(dim.select("component_key", *DIM_ATTRS), broadcast_rows, dim_rows)
-    return health_aggregates(fact, grain).join(attrs, on="component_key", how="left").select(*HEALTH_COLUMNS)
+    return with_component(health_aggregates(fact, grain), dim, broadcast_rows, dim_rows).select(*HEALTH_COLUMNS)
+
+
+def health_parts(fact: DataFrame) -> DataFrame:
+    """Sums and counts behind each component's one-minute health, for some of its measurements.
+
+    Parts of the same bucket add up, whenever and in whatever order they come.
+    """
+    m, v = F.col("measurement"), F.col("value_double")
+    aggs = []
+    for col, name in HEALTH_MEASURES.items():
+        own = F.when(m == name, v)
+        aggs += [F.sum(own).alias(f"sum_{col}"), F.count(own).alias(f"n_{col}")]
+    aggs += [F.count_if((m == "power_state") & (F.col("value_string") == state)).alias(f"n_{state.lower()}")
+             for state in ("ON", "OFF")]
+    return (fact.where(m.isin(list(MEASUREMENT_UNITS)))
+            .groupBy("component_key", time_bucket().alias("time_bucket")).agg(*aggs))
+
+
+def health_from_parts(parts: DataFrame) -> DataFrame:
+    """The buckets that the parts add up to, as ``health_aggregates`` gives them."""
+    means = [F.try_divide(F.sum(f"sum_{col}"), F.sum(f"n_{col}")).alias(col) for col in HEALTH_MEASURES]
+    on, off = F.sum("n_on"), F.sum("n_off")
+    return parts.groupBy("component_key", "time_bucket").agg(*means, F.try_divide(on, on + off).alias("power_on_ratio"))
 
 
 def component_stats(health: DataFrame) -> DataFrame:

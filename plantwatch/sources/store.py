@@ -14,8 +14,8 @@ Parquet table at ``{root}/{layer}/{name}``. Jobs write through these methods:
 
 Governance tags are table properties ``tag.<name>``; column tags travel in the
 column metadata of the written schema. Streaming progress lives under
-``{root}/_checkpoints``; a full refresh starts a new progress folder instead of
-deleting the old one.
+``{root}/_checkpoints``, in a folder for each generation; the table names the
+generation that filled it, so table and progress always change together.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ from pyspark.sql import functions as F
 
 LAYERS = ("raw", "bronze", "silver", "gold", "audit")
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+GENERATION = "stream.generation"
+
+
+def new_generation() -> str:
+    return f"g{uuid.uuid4().hex[:12]}"
 
 
 def _ident(name: str) -> str:
@@ -134,32 +140,42 @@ class TableStore:
                                  dynamic_rest: tuple[str, ...] = ()) -> str:
         """Replace everything under ``column = value`` (all sub-partitions) with ``df``'s rows.
 
-        Runs as ``INSERT OVERWRITE ... PARTITION`` in static mode; call it when no
-        other job of the session is writing.
+        Spark overwrites that partition's folder alone, with no session setting
+        changed, so jobs on other partitions or tables may run at the same time.
         """
-        fqn = self.fqn(layer, name)
-        cols = [c for c in self.spark.table(fqn).columns if c != column]
-        view = f"_pw_rows_{uuid.uuid4().hex[:10]}"
-        df.select(*cols).createOrReplaceTempView(view)
-        spec = ", ".join([f"{_ident(column)}={_quote(value)}"] + [_ident(c) for c in dynamic_rest])
-        prev = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        try:
-            select = ", ".join(f"`{c}`" for c in cols)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {fqn} PARTITION ({spec}) SELECT {select} FROM {view}")
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-            self.spark.catalog.dropTempView(view)
+        if not _VALUE.match(str(value)):
+            raise ValueError(f"not a plain partition value: {value!r}")
+        (self.aligned(df, layer, name).drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*dynamic_rest).parquet(f"{self.path(layer, name)}/{_ident(column)}={value}"))
         self.refresh(layer, name)
-        return fqn
+        return self.fqn(layer, name)
 
     def drop_partition(self, layer: str, name: str, column: str, value: str,
                        dynamic_rest: tuple[str, ...] = ()) -> str:
-        """Remove every row under ``column = value`` (Spark deletes the partition folders)."""
-        schema = self.spark.table(self.fqn(layer, name)).schema
-        empty = self.spark.createDataFrame([], schema)
+        """Remove every row under ``column = value`` (Spark empties the partition's folder)."""
+        empty = self.spark.createDataFrame([], self.spark.table(self.fqn(layer, name)).schema)
         return self.replace_static_partition(empty, layer, name, column, value, dynamic_rest)
 
+    # -- tables kept by streams ---------------------------------------------------
+    def generation(self, layer: str, name: str) -> str | None:
+        """The generation of stream progress that the table belongs to; None if no stream filled it.
+
+        ``overwrite`` makes the table anew and thereby forgets the generation, so a
+        stream that runs after a full rebuild starts over instead of adding its
+        backlog to rows that are already there.
+        """
+        if not self.exists(layer, name):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.fqn(layer, name)}").collect()
+        return {r.key: r.value for r in rows}.get(GENERATION)
+
+    def set_generation(self, layer: str, name: str, generation: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.fqn(layer, name)} SET TBLPROPERTIES ('{GENERATION}'={_quote(generation)})")
+
+    def drop(self, layer: str, name: str) -> None:
+        """Forget a table; Spark keeps the files of external tables."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.fqn(layer, name)}")
+
     # -- reads ------------------------------------------------------------------
     def refresh(self, layer: str, name: str) -> None:
         self.spark.catalog.refreshTable(self.fqn(layer, name))
