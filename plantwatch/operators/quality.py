@@ -18,6 +18,8 @@ from plantwatch.sources.tables import LINEAGE_COLUMNS
 
 REASON_COL = "_quarantine_reason"
 VALID_COL = "_is_valid"
+RESCUED_COL = "_rescued_data"
+DELIVERED_COL = "_delivered"
 
 
 def parse_as(c: Column, type_name: str) -> Column:
@@ -90,6 +92,40 @@ def validation_result(df: DataFrame, spec: FeedSpec, lineage: tuple[str, ...] =
     return validate(df, spec).select(*validated_columns(spec, lineage))
 
 
+def with_delivered_text(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Raw rows that carry their declared cells, as delivered, through typing and validation."""
+    return df.withColumn(DELIVERED_COL, F.struct(*[F.col(c).cast("string").alias(c) for c in spec.column_names]))
+
+
+def rescued_text(spec: FeedSpec) -> Column:
+    """JSON of the cells whose delivered text did not fit their type, by column; NULL when all did."""
+    failed = F.array_compact(F.array(*[
+        F.when((F.col(f"{DELIVERED_COL}.{c.name}") != "") & F.col(c.name).isNull(),
+               F.struct(F.lit(c.name).alias("k"), F.col(f"{DELIVERED_COL}.{c.name}").alias("v")))
+        for c in spec.columns if c.type != "string"]))
+    return F.when(F.size(failed) > 0, F.to_json(F.map_from_entries(failed)))
+
+
+def split_validated(raw: DataFrame, spec: FeedSpec, lineage: tuple[str, ...] = LINEAGE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Valid and quarantined rows of a reading feed; the latter keep the text of cells that did not parse."""
+    flagged = validate(with_delivered_text(raw, spec), spec)
+    columns = [c for c in validated_columns(spec, lineage) if c != VALID_COL]
+    return (valid_rows(flagged).select(*columns),
+            quarantined_rows(flagged).withColumn(RESCUED_COL, rescued_text(spec)).select(*columns, RESCUED_COL))
+
+
+def rejected_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """A row for each failed rule of each quarantined reading, with the tested cell exactly as delivered."""
+    flagged = quarantined_rows(validate(with_delivered_text(raw, spec), spec))
+    failures = F.array_compact(F.array(*[
+        F.when(F.col(r.flag) == F.lit(False), F.struct(
+            F.lit(r.message).alias("reason"), F.lit(r.column).alias("column_name"),
+            F.col(f"{DELIVERED_COL}.{r.column}").alias("delivered_text"))) for r in spec.rules]))
+    return flagged.select(F.lit(spec.feed).alias("feed"), "UID", "sensor_id", F.explode(failures).alias("f"),
+                          "_ingest_date", "_source_file").select(
+        "feed", "UID", "sensor_id", "f.*", "_ingest_date", "_source_file")
+
+
 def valid_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col(VALID_COL))
 
@@ -114,37 +150,27 @@ def expectation_predicate(e: Expectation, spec: FeedSpec) -> Column:
     return F.coalesce(outcome, F.lit(False))
 
 
-def expectation_counts(df: DataFrame, spec: FeedSpec, table_name: str | None = None) -> DataFrame:
-    """Rows passing and failing each named expectation, measured before any filtering.
+def expectation_counts(df: DataFrame, spec: FeedSpec, table_name: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows passing and failing each named expectation, measured before any filtering, per value of ``by``.
 
-    One global aggregate (a single scan, partial counts per task) then a small
+    One aggregate (a single scan, partial counts per task) then a small
     unpivot to one row per expectation.
     """
     exps = spec.all_expectations()
     t = typed(df, spec)
-    agg = t.agg(F.count(F.lit(1)).alias("_rows"),
+    agg = t.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"),
                 *[F.count_if(expectation_predicate(e, spec)).alias(f"_p{i}") for i, e in enumerate(exps)])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(e.name).alias("expectation"), F.col(f"_p{i}").alias("passed")) for i, e in enumerate(exps)
     ])).alias("s")
-    return agg.select(F.lit(table_name or spec.name).alias("table_name"), "_rows", stacked).select(
-        "table_name",
+    return agg.select(F.lit(table_name or spec.name).alias("table_name"), "_rows", stacked, *by).select(
+        *by, "table_name",
         F.col("s.expectation").alias("expectation"),
         F.col("s.passed").cast("bigint").alias("passed"),
         (F.col("_rows") - F.col("s.passed")).cast("bigint").alias("failed"),
     )
 
 
-def observe_expectations(df: DataFrame, spec: FeedSpec, name: str) -> DataFrame:
-    """Attach expectation counts as Spark observed metrics (works on streams too)."""
-    exps = spec.all_expectations()
-    t = typed(df, spec)
-    metrics = [F.count(F.lit(1)).alias("rows")] + [
-        F.count_if(expectation_predicate(e, spec)).alias(e.name) for e in exps
-    ]
-    return t.observe(name, *metrics)
-
-
 def declared_rules(spec: FeedSpec) -> list[Rule]:
     """The spec's row rules, or rules derived from its column declarations when it has none."""
     if spec.rules:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,25 +93,14 @@ def build_bronze(store: TableStore, spec: FeedSpec, raw: DataFrame) -> list[str]
     ``{feed}`` (valid) and ``{feed}_quarantine``. Expectations are counted
     before the split into ``audit.{feed}_expectations``.
     """
-    from plantwatch.operators.quality import (
-        REASON_COL,
-        VALID_COL,
-        bronze_registry,
-        expectation_counts,
-        validate,
-        validated_columns,
-    )
-    from plantwatch.sources.tables import LINEAGE_COLUMNS
+    from plantwatch.operators.quality import bronze_registry, expectation_counts, split_validated
 
     raw = raw.drop("_ingest_batch")
     store.overwrite(expectation_counts(raw, spec), "audit", f"{spec.name}_expectations")
     if spec.kind == "registry":
         b = with_column_tags(bronze_registry(raw, spec), spec, include_derived=True)
         return [store.overwrite(b, "bronze", spec.name, ("_ingest_date",))]
-    flagged = validate(raw, spec).select(*validated_columns(spec, LINEAGE_COLUMNS))
-    valid = with_column_tags(flagged.where(F.col(VALID_COL)).drop(VALID_COL), spec, include_derived=True)
-    bad = flagged.where(~F.col(VALID_COL)).drop(VALID_COL)
-    assert REASON_COL in bad.columns
+    valid, bad = (with_column_tags(rows, spec, include_derived=True) for rows in split_validated(raw, spec))
     return [store.overwrite(valid, "bronze", spec.name, ("_ingest_date",)),
             store.overwrite(bad, "bronze", f"{spec.name}_quarantine", ("_ingest_date",))]
 
@@ -157,10 +147,12 @@ def rebuild_silver_gold(store: TableStore, specs: list[FeedSpec]) -> dict[str, s
 
     m = model_from_bronze(store, specs)
     out = {}
-    out["dim_component"] = store.overwrite(m.dim, "silver", "dim_component")
-    dim = store.read("silver", "dim_component")
     fact = m.fact.withColumn("event_date", F.to_date("event_ts"))
-    out["fact_measurement_long"] = store.overwrite(fact, "silver", "fact_measurement_long", ("event_date",))
+    with ThreadPoolExecutor(2) as both:  # neither table reads the other
+        first = both.submit(store.overwrite, m.dim, "silver", "dim_component")
+        out["fact_measurement_long"] = store.overwrite(fact, "silver", "fact_measurement_long", ("event_date",))
+        out["dim_component"] = first.result()
+    dim = store.read("silver", "dim_component")
     fact = store.read("silver", "fact_measurement_long").drop("event_date")
     bound = m.registry_rows
     h = health.component_health(fact, dim, dim_rows=bound).withColumn("event_date", F.to_date("time_bucket"))

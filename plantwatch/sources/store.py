@@ -87,6 +87,9 @@ class TableStore:
 
     # -- writes -----------------------------------------------------------------
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by=(), comment: str | None = None) -> str:
+        """Make the table hold ``df``'s rows, in few files per partition however many tasks made them."""
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         w = df.write.mode("overwrite").format("parquet").option("path", self.path(layer, name))
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -131,11 +134,25 @@ class TableStore:
         fqn = self.fqn(layer, name)
         if not self.exists(layer, name):
             return self.overwrite(df, layer, name, partition_by)
-        (self.aligned(df, layer, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self.aligned(df, layer, name).hint("rebalance", *partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, name)))
         self.refresh(layer, name)
         return fqn
 
+    def refresh_partitions(self, df: DataFrame, layer: str, name: str, column: str, values: list) -> str:
+        """Make the partitions ``column`` = one of ``values`` hold exactly ``df``'s rows, also where it has none.
+
+        Rows carry the mark of the write that made them, so whatever an earlier or
+        failed write left under these values is found and removed.
+        """
+        mark = uuid.uuid4().hex
+        fqn = self.replace_partitions(df.withColumn("_written", F.lit(mark)), layer, name, (column,))
+        stale = self.read(layer, name).where(F.col(column).isin(values) & (F.col("_written") != mark))
+        for r in stale.select(F.col(column).cast("string")).distinct().collect():
+            self.drop_partition(layer, name, column, r[0])
+        return fqn
+
     def replace_static_partition(self, df: DataFrame, layer: str, name: str, column: str, value: str,
                                  dynamic_rest: tuple[str, ...] = ()) -> str:
         """Replace everything under ``column = value`` (all sub-partitions) with ``df``'s rows.

@@ -44,10 +44,8 @@ def readings(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {f: load_readings(spark, base, f) for f in READING_FEEDS}
 
 
-def union_feeds(frames: dict[str, DataFrame], feed_col: str = "feed") -> DataFrame:
-    """Bag union of per-feed frames, tagged with the feed name, bound by column name."""
-    out = None
-    for feed, df in frames.items():
-        d = df.withColumn(feed_col, F.lit(feed))
-        out = d if out is None else out.unionByName(d, allowMissingColumns=True)
-    return out
+def empty_feed(spark: SparkSession, spec: FeedSpec) -> DataFrame:
+    """A landed feed without rows."""
+    cells = ", ".join(f"`{c}` string" for c in spec.column_names)
+    return spark.createDataFrame([], f"{cells}, _ingest_ts timestamp, _ingest_date string, _source_file string, "
+                                     "_source_file_mod_time timestamp, _source_file_size long")
