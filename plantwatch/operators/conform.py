@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantwatch.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from plantwatch.operators.quality import valid_rows, validate
-from plantwatch.spec import readings_spec
 
 FACT_COLUMNS = ("event_ts", "component_key", "sensor_id", "measurement", "value_double", "value_string", "unit",
                 "_ingest_date", "_source_file")
@@ -54,11 +52,6 @@ FEED_MEASUREMENTS = {
 }
 
 
-def valid_readings(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Validated, valid rows per feed (all columns of the validation kept)."""
-    return {f: valid_rows(validate(df, readings_spec(f))) for f, df in raw.items()}
-
-
 def narrow_readings(valid: dict[str, DataFrame], gate: str | None = None) -> DataFrame:
     """Union of readings as (feed, UID, sensor_id, event_ts, measures[], lineage).
 
@@ -85,21 +78,44 @@ def narrow_readings(valid: dict[str, DataFrame], gate: str | None = None) -> Dat
     return out
 
 
-def fact_measurement_long(valid: dict[str, DataFrame], lookup: DataFrame,
-                          broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                          lookup_rows: int | None = None) -> DataFrame:
-    """One row per mapped valid reading and measurement; unmapped readings are left out."""
-    keys = broadcast_if_small(lookup.select("feed", "sensor_id", "component_key"), broadcast_rows, lookup_rows)
-    mapped = narrow_readings(valid).join(keys, on=["feed", "sensor_id"], how="inner")
+def exploded_measures(mapped: DataFrame, *extra: str) -> DataFrame:
+    """One row per reading and measurement in the columns of the fact, and ``extra`` ones."""
     return mapped.select("event_ts", "component_key", "sensor_id", F.explode("measures").alias("m"),
-                         "_ingest_date", "_source_file").select(
+                         "_ingest_date", "_source_file", *extra).select(
         "event_ts", "component_key", "sensor_id",
         F.col("m.measurement").alias("measurement"), F.col("m.value_double").alias("value_double"),
         F.col("m.value_string").alias("value_string"), F.col("m.unit").alias("unit"),
-        "_ingest_date", "_source_file",
+        "_ingest_date", "_source_file", *extra,
     )
 
 
+def fact_measurement_long(valid: dict[str, DataFrame], lookup: DataFrame,
+                          broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                          lookup_rows: int | None = None, unmapped: bool = False) -> DataFrame:
+    """One row per valid reading and measurement; readings without a component are left out,
+    or, with ``unmapped``, kept with a NULL key."""
+    keys = broadcast_if_small(lookup.select("feed", "sensor_id", "component_key"), broadcast_rows, lookup_rows)
+    mapped = narrow_readings(valid).join(keys, on=["feed", "sensor_id"], how="left" if unmapped else "inner")
+    return exploded_measures(mapped)
+
+
+FACT_EXPECTATIONS = {"event_ts_not_null": "event_ts", "component_key_not_null": "component_key", "measurement_not_null": "measurement"}
+DIM_EXPECTATIONS = {"path_not_null": "Path", "component_key_not_null": "component_key"}
+HEALTH_EXPECTATIONS = {"time_bucket_not_null": "time_bucket", "component_key_not_null": "component_key"}
+
+
+def expectation_metrics(expectations: dict[str, str]) -> list[Column]:
+    """Aggregates that count all rows and those with a value for each expectation."""
+    return [F.count(F.lit(1)).alias("rows"), *(F.count(F.col(c)).alias(name) for name, c in expectations.items())]
+
+
+def not_null_counts(df: DataFrame, table_name: str, expectations: dict[str, str]) -> DataFrame:
+    """Rows with and without a value in the column of each expectation, in one pass."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("expectation"), F.col(n).alias("passed")) for n in expectations])).alias("e")
+    return df.agg(*expectation_metrics(expectations)).select("rows", pairs).select(
+        F.lit(table_name).alias("table_name"), "e.expectation", "e.passed", (F.col("rows") - F.col("e.passed")).alias("failed"))
+
+
 def fact_from_flagged(flagged: dict[str, DataFrame], lookup: DataFrame,
                       broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                       lookup_rows: int | None = None) -> DataFrame:

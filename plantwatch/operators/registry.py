@@ -75,14 +75,15 @@ def registry_sensor_history(bronze: DataFrame) -> DataFrame:
     )
 
 
-def dim_component(bronze: DataFrame) -> DataFrame:
-    """One row per distinct path with each feed's current sensor, the key, name and hierarchy.
+def dim_component(bronze: DataFrame, unnamed: bool = False) -> DataFrame:
+    """One row per distinct path with each feed's current sensor, the key, name and hierarchy;
+    with ``unnamed`` also one for rows without a path, if there are any.
 
     A single aggregation over the path: for each feed the maximum of the
     ordering struct among that feed's rows (other rows give NULL, which ``max``
     skips).
     """
-    return dim_from_picks(dim_picks(bronze))
+    return dim_from_picks(dim_picks(bronze, unnamed))
 
 
 def dim_from_picks(agg: DataFrame) -> DataFrame:
@@ -97,11 +98,11 @@ def dim_from_picks(agg: DataFrame) -> DataFrame:
     return agg.select(*cols)
 
 
-def dim_picks(bronze: DataFrame) -> DataFrame:
+def dim_picks(bronze: DataFrame, unnamed: bool = False) -> DataFrame:
     """Per path, each feed's winning struct (the mergeable state behind the dimension)."""
     picks = [F.max(F.when(F.col("feed") == f, winner_order("sensor_id", "name"))).alias(f"w_{f}")
              for f in REGISTRY_FEEDS]
-    return bronze.where(F.col("Path").isNotNull()).groupBy("Path").agg(*picks)
+    return (bronze if unnamed else bronze.where(F.col("Path").isNotNull())).groupBy("Path").agg(*picks)
 
 
 def merge_picks(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from plantwatch.operators import lineage
+from plantwatch.operators import conform, lineage
 from plantwatch.sources.store import TableStore
 from plantwatch.spec import FeedSpec
 from plantwatch.streaming.ingest import raw_table
@@ -105,6 +105,11 @@ def build_bronze(store: TableStore, spec: FeedSpec, raw: DataFrame) -> list[str]
             store.overwrite(bad, "bronze", f"{spec.name}_quarantine", ("_ingest_date",))]
 
 
+CONFORMED_EXPECTATIONS = {
+    "dim_component": conform.DIM_EXPECTATIONS,
+    "fact_measurement_long": conform.FACT_EXPECTATIONS,
+    "component_health_1m": conform.HEALTH_EXPECTATIONS,
+}
 SILVER_GOLD = {
     "dim_component": "silver",
     "fact_measurement_long": "silver",
@@ -140,23 +145,32 @@ def rebuild_silver_gold(store: TableStore, specs: list[FeedSpec]) -> dict[str, s
     Each table is written once and the next layer reads the written table, so
     every step starts from materialised input (and a lost executor never
     recomputes the chain from bronze). The fact and the health table are
-    partitioned by UTC event date.
+    partitioned by UTC event date. Declared expectations are counted on the way to
+    the tables, before rows are dropped, into ``audit.conformed_expectations``.
     """
-    from plantwatch.operators import anomaly, health
+    from plantwatch.operators import anomaly, health, registry
     from plantwatch.operators.joins import broadcast_if_small
 
     m = model_from_bronze(store, specs)
     out = {}
-    fact = m.fact.withColumn("event_date", F.to_date("event_ts"))
+    seen = {name: Observation(name) for name in CONFORMED_EXPECTATIONS}
+
+    def observed(df: DataFrame, name: str) -> DataFrame:
+        return df.observe(seen[name], *conform.expectation_metrics(CONFORMED_EXPECTATIONS[name]))
+
+    every = conform.fact_measurement_long(m.valid, m.sensor_lookup, m.broadcast_rows, m.registry_rows, unmapped=True)
+    fact = (observed(every, "fact_measurement_long").where(F.col("component_key").isNotNull())
+            .withColumn("event_date", F.to_date("event_ts")))
+    paths = observed(registry.dim_component(m.bronze_registries, unnamed=True), "dim_component").where(F.col("Path").isNotNull())
     with ThreadPoolExecutor(2) as both:  # neither table reads the other
-        first = both.submit(store.overwrite, m.dim, "silver", "dim_component")
+        first = both.submit(store.overwrite, paths, "silver", "dim_component")
         out["fact_measurement_long"] = store.overwrite(fact, "silver", "fact_measurement_long", ("event_date",))
         out["dim_component"] = first.result()
     dim = store.read("silver", "dim_component")
     fact = store.read("silver", "fact_measurement_long").drop("event_date")
     bound = m.registry_rows
     h = health.component_health(fact, dim, dim_rows=bound).withColumn("event_date", F.to_date("time_bucket"))
-    out["component_health_1m"] = store.overwrite(h, "gold", "component_health_1m", ("event_date",))
+    out["component_health_1m"] = store.overwrite(observed(h, "component_health_1m"), "gold", "component_health_1m", ("event_date",))
     h = store.read("gold", "component_health_1m").drop("event_date")
     out["component_stats"] = store.overwrite(health.component_stats(h), "gold", "component_stats")
     st = broadcast_if_small(store.read("gold", "component_stats"), rows=bound)
@@ -165,6 +179,10 @@ def rebuild_silver_gold(store: TableStore, specs: list[FeedSpec]) -> dict[str, s
     a = store.read("gold", "component_anomalies")
     out["maintenance_recommendations"] = store.overwrite(anomaly.maintenance_recommendations(a), "gold",
                                                          "maintenance_recommendations")
+    counts = [(table, name, seen[table].get[name], seen[table].get["rows"] - seen[table].get[name])
+              for table, names in CONFORMED_EXPECTATIONS.items() for name in names]
+    store.overwrite(store.spark.createDataFrame(counts, "table_name string, expectation string, passed long, failed long"),
+                    "audit", "conformed_expectations")
     return out
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from datetime import date, datetime, timezone
 
-from plantwatch.operators import anomaly, conform, health, keys, lineage, profiling, quality, registry
+from plantwatch.operators import anomaly, conform, health, keys, lineage, profiling, quality, registry, tracing
 from plantwatch.operators.joins import broadcast_if_small
 from plantwatch.plans.model import TelemetryModel
 from plantwatch.session import prepare_session
 from plantwatch.sources.landing import typed_with_rescue
-from plantwatch.sources.tables import load_feed, load_readings, registries
+from plantwatch.sources.tables import load_feed, load_readings, load_table, registries
 from plantwatch.spec import READING_FEEDS, REGISTRY_FEEDS, all_specs, load_spec, readings_spec, registry_spec
 
 
@@ -315,3 +315,42 @@ def derived_columns_eval(spark: SparkSession, base: str) -> DataFrame:
             out.append(quality.derived_values(load_feed(spark, base, s), s))
     return _union(out)
 
+
+# -- following results back ---------------------------------------------------------
+def quarantine_rejected_text(spark: SparkSession, base: str) -> DataFrame:
+    """Every quarantined reading and failed rule with the cell text exactly as delivered."""
+    prepare_session(spark)
+    return _union([quality.rejected_cells(load_readings(spark, base, f), readings_spec(f)) for f in READING_FEEDS])
+
+
+def quarantine_recovery_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Which share of rejected record ids later arrived again as valid rows, resends after repairs included."""
+    prepare_session(spark)
+    out = []
+    for f in READING_FEEDS:
+        both = load_readings(spark, base, f).unionByName(load_table(spark, base, f"{f}_corrections"), allowMissingColumns=True)
+        out.append(quality.validate(both, readings_spec(f)).select(
+            F.lit(f).alias("feed"), "UID", "_ingest_ts", quality.REASON_COL, quality.VALID_COL))
+    return tracing.recovery_rate(_union(out))
+
+
+def conformed_expectation_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Rows passing and failing each expectation of dimension, fact and health, before any are dropped."""
+    m = model(spark, base)
+    every = conform.fact_measurement_long(m.valid, m.sensor_lookup, m.broadcast_rows, m.registry_rows, unmapped=True)
+    return _union([
+        conform.not_null_counts(registry.dim_component(m.bronze_registries, unnamed=True), "dim_component", conform.DIM_EXPECTATIONS),
+        conform.not_null_counts(every, "fact_measurement_long", conform.FACT_EXPECTATIONS),
+        conform.not_null_counts(m.health, "component_health_1m", conform.HEALTH_EXPECTATIONS)])
+
+
+def anomaly_source_trace(spark: SparkSession, base: str) -> DataFrame:
+    """The delivered files behind each component's anomalies."""
+    m = model(spark, base)
+    return tracing.anomaly_sources(m.anomalies, m.fact)
+
+
+def silent_sensors(spark: SparkSession, base: str) -> DataFrame:
+    """Installed sensors with their last reading and how long the rest of the component kept reporting."""
+    m = model(spark, base)
+    return tracing.silent_sensors(m.dim, m.health, conform.narrow_readings(m.valid))

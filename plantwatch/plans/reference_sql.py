@@ -599,3 +599,78 @@ FROM p WHERE old_sensor_id IS NOT NULL
 """
 
 REFERENCE_SQL["sensor_replacement_gaps"] = SENSOR_REPLACEMENT_GAPS_SQL
+
+_RULE_COLUMN = {
+    "UID is null": "UID", "sensor_id is null": "sensor_id", "timestamp parse failed": "timestamp", "status not in ON/OFF": "status",
+    "hertz not numeric": "hertz", "hertz out of range (0-500)": "hertz", "degrees not numeric": "degrees", "unit not in C/F": "unit",
+    "degrees out of range (-50..300)": "degrees", "acceleration not numeric": "acceleration", "velocity not numeric": "velocity",
+    "peak_to_peak not numeric": "peak_to_peak", "acceleration out of range (0-100)": "acceleration",
+    "velocity out of range (0-100)": "velocity", "peak_to_peak out of range (0-1000)": "peak_to_peak",
+}
+
+
+def _with_text(feed: str) -> str:
+    """Flagged readings beside their landed row, matched by the row's place in the table."""
+    table = f"(SELECT *, row_number() OVER () AS n FROM {feed}_readings)"
+    flagged = _flags(feed).replace(f"FROM {feed}_readings", f"FROM {table}").replace("_ingest_ts,", "n, _ingest_ts,", 1)
+    return f"SELECT f.n, f._quarantine_reason, f._is_valid, t.* EXCLUDE (n) FROM ({flagged}) f JOIN {table} t USING (n)"
+
+
+QUARANTINE_REJECTED_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feed, UID, sensor_id, '{message}' AS reason, '{_RULE_COLUMN[message]}' AS column_name, "
+    f"\"{_RULE_COLUMN[message]}\" AS delivered_text, _ingest_date, _source_file "
+    f"FROM ({_with_text(f)}) WHERE NOT _is_valid AND list_contains(_quarantine_reason, '{message}')"
+    for f in _FEEDS for _, message in _COMMON + _FEED_RULES[f])
+
+_WITH_CORRECTIONS = " UNION ALL ".join(
+    "SELECT '{0}' AS feed, UID, _ingest_ts, _quarantine_reason, _is_valid FROM ({1})".format(
+        f, _flags(f).replace(f"FROM {f}_readings", f"FROM {table}"))
+    for f in _FEEDS for table in (f"{f}_readings", f"{f}_corrections"))
+
+QUARANTINE_RECOVERY_RATE_SQL = f"""
+WITH r AS ({_WITH_CORRECTIONS}),
+bad AS (SELECT feed, UID, rule, min(_ingest_ts) AS since FROM (SELECT feed, UID, _ingest_ts, unnest(_quarantine_reason) AS rule
+        FROM r WHERE NOT _is_valid AND UID IS NOT NULL) GROUP BY ALL)
+SELECT feed, rule, count(*) AS quarantined_ids, count(*) FILTER (WHERE repaired) AS recovered_ids,
+  count(*) FILTER (WHERE repaired) / count(*) AS recovery_rate
+FROM (SELECT *, EXISTS (SELECT 1 FROM r WHERE r.feed = bad.feed AND r.UID = bad.UID AND r._is_valid AND r._ingest_ts > bad.since) AS repaired
+      FROM bad) GROUP BY feed, rule
+"""
+
+_MEASURES = {"power": 1, "speed": 1, "temp": 1, "vibration": 3}
+_LONG_ROWS = " + ".join(f"{n} * (SELECT count(*) FROM ({_flags(f)}) WHERE _is_valid)" for f, n in _MEASURES.items())
+CONFORMED_EXPECTATION_METRICS_SQL = f"""
+WITH p AS (SELECT DISTINCT Path FROM ({_BRONZE_REGISTRIES})), f AS (SELECT count(*) AS n FROM ({FACT_MEASUREMENT_LONG_SQL})),
+h AS (SELECT count(*) AS n FROM ({COMPONENT_HEALTH_1M_SQL})), r AS (SELECT {_LONG_ROWS} AS n)
+SELECT 'dim_component' AS table_name, unnest(['path_not_null', 'component_key_not_null']) AS expectation,
+  count(Path) AS passed, count(*) - count(Path) AS failed FROM p
+UNION ALL SELECT 'fact_measurement_long', unnest(['event_ts_not_null', 'measurement_not_null']), n, 0 FROM r
+UNION ALL SELECT 'fact_measurement_long', 'component_key_not_null', f.n, r.n - f.n FROM f, r
+UNION ALL SELECT 'component_health_1m', unnest(['time_bucket_not_null', 'component_key_not_null']), n, 0 FROM h
+"""
+
+ANOMALY_SOURCE_TRACE_SQL = f"""
+SELECT f.component_key, f._source_file, count(DISTINCT a.time_bucket) AS anomalous_minutes, count(*) AS readings
+FROM ({FACT_MEASUREMENT_LONG_SQL}) f JOIN ({COMPONENT_ANOMALIES_SQL}) a
+  ON f.component_key = a.component_key AND date_trunc('minute', f.event_ts) = a.time_bucket
+ AND ((f.measurement = 'temp_c' AND list_contains(a.anomaly_reason, 'TEMP_SPIKE_VS_BASELINE'))
+   OR (f.measurement = 'vibration_velocity' AND list_contains(a.anomaly_reason, 'VIBRATION_SPIKE_VS_BASELINE')))
+GROUP BY ALL
+"""
+
+SILENT_SENSORS_SQL = f"""
+WITH s AS ({" UNION ALL ".join(f"SELECT '{f}' AS feed, component_key, Path, sensor_id_{f} AS sensor_id FROM ({DIM_COMPONENT_SQL}) WHERE sensor_id_{f} IS NOT NULL" for f in _FEEDS)}),
+l AS ({" UNION ALL ".join(f'SELECT {chr(39)}{f}{chr(39)} AS feed, sensor_id, max("timestamp") AS last_reading_ts FROM ({_flags(f)}) WHERE _is_valid GROUP BY sensor_id' for f in _FEEDS)}),
+h AS (SELECT component_key, time_bucket FROM ({COMPONENT_HEALTH_1M_SQL}))
+SELECT s.*, l.last_reading_ts, (SELECT count(*) FROM h WHERE h.component_key = s.component_key
+  AND (l.last_reading_ts IS NULL OR h.time_bucket > l.last_reading_ts)) AS silent_minutes
+FROM s LEFT JOIN l USING (feed, sensor_id)
+"""
+
+REFERENCE_SQL.update({
+    "quarantine_rejected_text": QUARANTINE_REJECTED_TEXT_SQL,
+    "quarantine_recovery_rate": QUARANTINE_RECOVERY_RATE_SQL,
+    "conformed_expectation_metrics": CONFORMED_EXPECTATION_METRICS_SQL,
+    "anomaly_source_trace": ANOMALY_SOURCE_TRACE_SQL,
+    "silent_sensors": SILENT_SENSORS_SQL,
+})

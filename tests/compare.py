@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-FEED_TABLES = [f"{f}_{k}" for k in ("components", "readings") for f in ("power", "speed", "temp", "vibration")]
+FEED_TABLES = [f"{f}_{k}" for k in ("components", "readings", "corrections") for f in ("power", "speed", "temp", "vibration")]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
