@@ -1,8 +1,8 @@
 """Column-level building blocks: every function returns a Spark ``Column``."""
 
 from plantwatch.functions.parsing import (
-    is_number_text,
     parse_date,
+    parse_declared,
     parse_event_time,
     parse_number,
 )
@@ -14,9 +14,9 @@ __all__ = [
     "UNS_LEVELS",
     "component_key",
     "guarded_zscore",
-    "is_number_text",
     "near_zero",
     "parse_date",
+    "parse_declared",
     "parse_event_time",
     "parse_number",
     "path_level",

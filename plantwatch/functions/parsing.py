@@ -63,20 +63,26 @@ def parse_date(c: Column | str) -> Column:
 SPECIAL_NUMBERS = ("nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 
-def is_number_text(c: Column | str) -> Column:
-    """True when the text is a decimal or exponent number (or NaN / Infinity), blanks around allowed.
-
-    Equivalent to ``NUMBER_TEXT`` for space-padded text, without a regex: only
-    digits, signs, dots and exponent letters may remain, and Spark's cast must
-    accept the text (which rules out misplaced signs, dots or exponents).
-    """
-    t = F.trim(_col(c))
-    plain = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
-    return (plain | F.lower(t).isin(*SPECIAL_NUMBERS)) & t.try_cast("double").isNotNull()
-
-
 def parse_number(c: Column | str) -> Column:
     """The text read as a double, else NULL. NaN and Infinity are numbers."""
     t = F.trim(_col(c))
     plain = (F.length(t) > 0) & (F.length(F.translate(t, "0123456789+-.eE", "")) == 0)
     return F.when(plain | F.lower(t).isin(*SPECIAL_NUMBERS), t.try_cast("double"))
+
+
+def parse_declared(c: Column | str, formats: tuple[str, ...], timezone: str = "UTC") -> Column:
+    """Event time in UTC from text in one of the declared formats; NULL otherwise.
+
+    Text must look exactly as its format writes it. Times without a zone are read in
+    ``timezone`` (a region or an offset such as ``+05:30``); ``iso`` stands for ISO text.
+    """
+    c = _col(c)
+    tried = []
+    for f in formats:
+        if f == "iso":
+            read = F.when(c.rlike(ISO_TS), parse_event_time(c))
+            tried.append(F.when(c.rlike(r"(Z|[+-]\d{2}:\d{2})$"), read).otherwise(F.to_utc_timestamp(read, timezone)))
+        else:
+            read = F.try_to_timestamp(c, F.lit(f))
+            tried.append(F.when(F.date_format(read, f) == c, F.to_utc_timestamp(read, timezone)))
+    return F.coalesce(*tried)

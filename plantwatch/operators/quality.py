@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.functions.parsing import parse_date, parse_event_time, parse_number
+from plantwatch.functions.parsing import parse_date, parse_declared, parse_event_time, parse_number
+from plantwatch.spec import Column as ColumnSpec
 from plantwatch.spec import Expectation, FeedSpec, Rule
 from plantwatch.sources.tables import LINEAGE_COLUMNS
 
 REASON_COL = "_quarantine_reason"
 VALID_COL = "_is_valid"
+#: The formats that ``parse_event_time`` reads in one go.
+EVENT_TIME_FORMATS = ("dd/MM/yyyy HH:mm", "iso")
 RESCUED_COL = "_rescued_data"
 DELIVERED_COL = "_delivered"
 
@@ -35,9 +38,16 @@ def parse_as(c: Column, type_name: str) -> Column:
     raise ValueError(f"unsupported declared type {type_name!r}")
 
 
+def parse_cell(c: ColumnSpec) -> Column:
+    """A landed cell in its declared type, read by the declared formats and time zone."""
+    if c.type == "timestamp" and c.formats and (c.formats, c.timezone) != (EVENT_TIME_FORMATS, "UTC"):
+        return parse_declared(c.name, c.formats, c.timezone)
+    return parse_as(F.col(c.name), c.type)
+
+
 def typed(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Apply the declared types in place (one projection) and add derived columns."""
-    casts = {c.name: parse_as(F.col(c.name), c.type) for c in spec.columns if c.type != "string"}
+    casts = {c.name: parse_cell(c) for c in spec.columns if c.type != "string"}
     out = df.withColumns(casts) if casts else df
     if spec.derived:
         out = out.withColumns({d.name: F.expr(d.expression).cast(d.type) for d in spec.derived})

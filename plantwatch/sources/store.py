@@ -147,8 +147,10 @@ class TableStore:
         failed write left under these values is found and removed.
         """
         mark = uuid.uuid4().hex
+        if self.exists(layer, name):
+            self.add_columns(layer, name, ["_written"])
         fqn = self.replace_partitions(df.withColumn("_written", F.lit(mark)), layer, name, (column,))
-        stale = self.read(layer, name).where(F.col(column).isin(values) & (F.col("_written") != mark))
+        stale = self.read(layer, name).where(F.col(column).isin(values) & ~F.col("_written").eqNullSafe(F.lit(mark)))
         for r in stale.select(F.col(column).cast("string")).distinct().collect():
             self.drop_partition(layer, name, column, r[0])
         return fqn

@@ -26,6 +26,7 @@ class Column:
     source_type: str | None = None
     nullable: bool = True
     formats: tuple[str, ...] = ()
+    timezone: str = "UTC"
     pattern: str | None = None
     contains: str | None = None
     tags: dict = field(default_factory=dict, hash=False, compare=False)
@@ -65,6 +66,15 @@ class Derived:
     tags: dict = field(default_factory=dict, hash=False, compare=False)
 
 
+@dataclass(frozen=True)
+class Measurement:
+    """A number column of a feed that the measurement fact carries, with its unit."""
+
+    name: str
+    column: str
+    unit: str | None = None
+
+
 @dataclass(frozen=True)
 class FeedSpec:
     name: str
@@ -82,6 +92,8 @@ class FeedSpec:
     freshness_minutes: int
     retention_days: int
     table_tags: dict = field(default_factory=dict, hash=False, compare=False)
+    measurements: tuple[Measurement, ...] = ()
+    registry: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -112,6 +124,7 @@ def _column(d: dict) -> Column:
         source_type=d.get("source_type"),
         nullable=d.get("nullable", True),
         formats=tuple(parse.get("formats", ())),
+        timezone=parse.get("timezone", "UTC"),
         pattern=d.get("pattern"),
         contains=d.get("contains"),
         tags=dict(d.get("tags", {})),
@@ -150,6 +163,8 @@ def spec_from_dict(d: dict) -> FeedSpec:
         freshness_minutes=int(d.get("freshness_minutes", 1440)),
         retention_days=int(d.get("retention_days", 365)),
         table_tags=dict(d.get("table_tags", {})),
+        measurements=tuple(Measurement(m["name"], m["column"], m.get("unit")) for m in d.get("measurements", ())),
+        registry=d.get("registry"),
     )
 
 
