@@ -13,6 +13,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Characters of input text that one call works on, give or take one row.
 BATCH_BYTES = 16 << 20
+#: Bytes of the batches in which Spark sends rows to Python, give or take one row.
+SENT_BYTES = 6 << 20
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The frame, whose rows go to Python in batches bounded by their size, not just their number.
+
+    This is a setting of the session; without it, 10,000 long texts would make one batch.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SENT_BYTES)
+    return df
 
 
 def utf8(column: str) -> Column:
@@ -64,7 +75,7 @@ def extend(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return source.mapInArrow(run, schema)
+    return in_small_batches(source).mapInArrow(run, schema)
 
 
 def chosen(df: DataFrame, column: str, choose: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -76,4 +87,4 @@ def chosen(df: DataFrame, column: str, choose: Callable[[pa.Array], np.ndarray])
             for batch in slices(whole):
                 yield batch.filter(pa.array(choose(batch.column(place).cast(pa.string()).fill_null(""))))
 
-    return df.mapInArrow(run, df.schema)
+    return in_small_batches(df).mapInArrow(run, df.schema)

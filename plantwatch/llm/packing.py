@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import slices, text as text_of
+from plantwatch.llm.batches import in_small_batches, slices, text as text_of
 
 SEQUENCE_TOKENS = 4096
 GROUP = 128
@@ -230,4 +230,4 @@ def pack_documents(
             yield rows(fill(waiting, capacity))
 
     names = [part.split()[0] for part in schema.split(", ")]
-    return docs.select(F.col(id).cast("long"), text_of(text)).mapInArrow(run, schema)
+    return in_small_batches(docs.select(F.col(id).cast("long"), text_of(text))).mapInArrow(run, schema)
