@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import slices, text as text_of
+from plantwatch.llm.batches import in_small_batches, slices, text as text_of
 from plantwatch.llm.shared import computed
 
 #: Common words of English, German, French and Spanish.
@@ -31,8 +31,9 @@ COMMON = frozenset(
 WORD = re.compile(r"\w+")
 ROW = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 TYPES = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-                   ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
-                   ("part", pa.int64()), ("role", pa.string()), ("text", pa.string())])
+                   ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+#: Ranges of ids for each shuffle partition.
+RANGES = 4
 
 
 def signatures(text: str) -> frozenset[int]:
@@ -73,42 +74,44 @@ def compared(doc_id: int | None, text: str, own: frozenset[int], after: str, nex
             "near_edited": likeness(own, changed_own), "near_next": likeness(own, next_own)}
 
 
+def in_ranges(docs: DataFrame, n: int) -> DataFrame:
+    """Adds the number of the range of ids that a row belongs to: about `n` ranges with about as many rows each, -1 without id."""
+    cut = QuantileDiscretizer(numBuckets=max(2, n), inputCol="place", outputCol="range", relativeError=0.1 / n, handleInvalid="keep")
+    placed = docs.withColumn("place", F.col("id").cast("double"))
+    with_ids = placed.where("id is not null").select("place")
+    cuts = cut.fit(with_ids).transform(placed) if not with_ids.isEmpty() else placed.withColumn("range", F.lit(0.0))
+    return cuts.withColumn("range", F.when(F.col("id").isNull(), -1).otherwise(F.col("range").cast("int"))).drop("place")
+
+
 def compare_neighbours(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprints of each text and of its edited form, compared with each other and with the next text.
 
     The next document is that with the next lower id; behind the last comes the first. Null texts are empty.
-    Rows are dealt by ranges of ids once. Only the last row of a range has to wait for the next range's first.
+    Rows with equal ids follow each other by their texts, rows without an id come last, and repeated rows get
+    a result each. The only row of a table is its own next one; an empty table gives no rows.
+
+    Texts are dealt by ranges of ids once. Each range also gets the first text of the range that follows it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
+        last = None
         for whole in batches:
             for batch in slices(whole, 4 << 20):
                 rows = []
-                for doc_id, own_text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for doc_id, own_text, follows in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                     own = signatures(own_text)
-                    if last is None:
-                        rows.append({"part": part, "role": "first", "text": own_text})
-                    else:
-                        rows.append(compared(*last, own_text, own) | {"role": "done"})
-                    last = doc_id, own_text, own
+                    if last:
+                        rows.append(compared(*last, own_text, own))
+                    last = None if follows else (doc_id, own_text, own)
                 yield pa.RecordBatch.from_pylist(rows, TYPES)
-        if last:
-            yield pa.RecordBatch.from_pylist([{"doc_id": last[0], "part": part, "role": "last", "text": last[1]}], TYPES)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, 4 << 20):
-                rows = [compared(i, t, signatures(t), n, signatures(n)) for i, t, n in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(list(TYPES)[:7]))
 
-    order = F.col("id").desc()
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(F.col(id).cast("long").alias("id"), text_of(text).alias("text")).repartitionByRange(n, order).sortWithinPartitions(order)
-    made = computed(dealt.mapInArrow(run, f"{ROW}, part long, role string, text string"))
-    firsts = made.where("role = 'first'").select("part", F.col("text").alias("after"))
-    # One row without text for each range.
-    after = F.coalesce(F.lead("part").over(Window.orderBy("part")), F.min("part").over(Window.partitionBy()))
-    following = firsts.select("part").select("part", after.alias("next"))
-    ends = (made.where("role = 'last'").select("doc_id", "text", "part").join(following, "part")
-            .join(firsts.withColumnRenamed("part", "next"), "next").select("doc_id", "text", "after"))
-    return made.where("role = 'done'").select(*TYPES.names[:7]).unionByName(ends.mapInArrow(finish, ROW))
+    rows = in_ranges(docs.select(F.col(id).cast("long").alias("id"), text_of(text).alias("text")), RANGES * n)
+    # One row for each range.
+    tops = F.broadcast(rows.groupBy("range").agg(F.max("id").alias("top")))
+    firsts = computed(rows.join(tops, "range").where(F.col("id").eqNullSafe(F.col("top"))).groupBy("range").agg(F.min("text").alias("text")))
+    before = F.coalesce(F.lead("range").over(Window.orderBy("range")), F.min("range").over(Window.partitionBy()))
+    receivers = F.broadcast(firsts.select("range").select("range", before.alias("before")))
+    following = firsts.join(receivers, "range").select(F.lit(None).cast("long").alias("id"), "text", F.col("before").alias("range"), F.lit(True).alias("follows"))
+    dealt = rows.withColumn("follows", F.lit(False)).unionByName(following).repartitionByRange(n, "range")
+    ordered = dealt.sortWithinPartitions("range", "follows", F.col("id").desc(), "text")
+    return in_small_batches(ordered.select("id", "text", "follows")).mapInArrow(run, ROW)

@@ -1,3 +1,5 @@
+"""Fingerprints of made-up texts, and which text each is compared with."""
+
 from plantwatch.llm.spot_signatures import compare_neighbours, edited, fingerprint, likeness, signatures
 
 
@@ -21,3 +23,13 @@ def test_each_text_meets_the_next_lower_id_across_ranges(spark):
         assert row["near_next"] == likeness(signatures(own), signatures(after))
     assert compare_neighbours(docs.limit(0)).count() == 0
     assert compare_neighbours(docs.limit(1)).count() == 1
+
+
+def test_odd_rows(spark):
+    rows = [(7, "the same text twice"), (7, "the same text twice"), (7, "another text"), (None, "no id"), (3, "word " * 200_000), (-2, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string").repartition(3)
+    ordered = ["another text", "the same text twice", "the same text twice", "word " * 200_000, "", "no id"]
+    expected = sorted((len(a), fingerprint(signatures(edited(a, b)))) for a, b in zip(ordered, ordered[1:] + ordered[:1]))
+    assert sorted((r["n_chars"], r["edited_fingerprint"]) for r in compare_neighbours(docs).collect()) == expected
+    only_nameless = docs.where("doc_id is null")
+    assert [r["near_next"] for r in compare_neighbours(only_nameless).collect()] == [1.0]
