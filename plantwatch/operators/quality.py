@@ -124,6 +124,20 @@ def split_validated(raw: DataFrame, spec: FeedSpec, lineage: tuple[str, ...] = L
             quarantined_rows(flagged).withColumn(RESCUED_COL, rescued_text(spec)).select(*columns, RESCUED_COL))
 
 
+def revalidated(quarantined: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Stored quarantined rows validated anew: cells that did not parse are read again from their delivered text."""
+    texts = F.from_json(RESCUED_COL, "map<string,string>")
+    cells = [c for c in spec.columns if c.type != "string"]
+    out = quarantined.withColumns({
+        "_parsed": F.struct(*[c.name for c in cells]),
+        DELIVERED_COL: F.struct(*[F.try_element_at(texts, F.lit(c.name)).alias(c.name) for c in cells])})
+    out = out.withColumns({c.name: F.col(f"{DELIVERED_COL}.{c.name}") for c in cells})
+    out = out.withColumns({c.name: F.coalesce(F.col(f"_parsed.{c.name}"), parse_cell(c)) for c in cells})
+    if spec.derived:
+        out = out.withColumns({d.name: F.expr(d.expression).cast(d.type) for d in spec.derived})
+    return quality_flags(out, spec.rules).withColumn(RESCUED_COL, rescued_text(spec))
+
+
 def rejected_cells(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """A row for each failed rule of each quarantined reading, with the tested cell exactly as delivered."""
     flagged = quarantined_rows(validate(with_delivered_text(raw, spec), spec))

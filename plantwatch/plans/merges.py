@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from plantwatch.operators.conform import FACT_COLUMNS, exploded_measures, narrow_readings
 from plantwatch.operators.joins import broadcast_if_small
-from plantwatch.operators.quality import DELIVERED_COL, split_validated, valid_rows, validate, with_delivered_text
+from plantwatch.operators.quality import (
+    DELIVERED_COL, REASON_COL, VALID_COL, quarantined_rows, revalidated, split_validated, valid_rows, validate, with_delivered_text,
+)
 from plantwatch.operators.tracing import registered_since
 from plantwatch.sources.store import TableStore
+from plantwatch.sources.tables import LINEAGE_COLUMNS
 from plantwatch.spec import FeedSpec, readings_spec
+from plantwatch.streaming.bronze import BRONZE_PARTITIONS
 
 FACT = "fact_measurement_long"
 PARTITIONS = ("event_date", "_part")
@@ -89,6 +93,39 @@ def merge_corrections(store: TableStore, corrections: DataFrame) -> list:
     return sorted(dates)
 
 
+# -- quarantined rows after a parser fix --------------------------------------------------
+def reprocess_quarantine(store: TableStore, spec: FeedSpec, lookup: DataFrame, registry_rows: int | None = None) -> DataFrame:
+    """Validate a feed's quarantined rows by today's spec and move those that pass to the valid table and the fact.
+
+    Returns the moved rows. Rows that still fail get their current reasons; partitions in
+    which nothing changes are not written. The passing rows of a quarantine partition form
+    a batch named by a digest of them, and leave quarantine last. So a run that breaks off
+    can be repeated: it writes the same batches again and neither loses nor doubles a row.
+    """
+    quarantine = f"{spec.name}_quarantine"
+    again = revalidated(store.read("bronze", quarantine).withColumn("_old_reason", F.col(REASON_COL)), spec)
+    differing = again.where(F.col(VALID_COL) | (F.col(REASON_COL) != F.col("_old_reason"))).select(*BRONZE_PARTITIONS).distinct()
+    # The rows are written over the partitions that they are read from.
+    rows = again.join(differing, list(BRONZE_PARTITIONS)).checkpoint()
+    passing, failing = valid_rows(rows), quarantined_rows(rows)
+
+    digest = F.sum(F.xxhash64(*spec.column_names, *LINEAGE_COLUMNS).cast("decimal(38,0)")).cast("string")
+    names = passing.groupBy(*BRONZE_PARTITIONS).agg(F.concat(F.lit("r"), F.substring(F.sha2(F.concat_ws(":", *BRONZE_PARTITIONS, digest), 256), 1, 16)).alias("_name"))
+    moved = passing.join(names, list(BRONZE_PARTITIONS)).withColumn("_bronze_batch", F.col("_name")).checkpoint()
+    if not moved.isEmpty():
+        keys = broadcast_if_small(lookup.select("feed", "sensor_id", "component_key"), rows=registry_rows)
+        narrow = narrow_readings({spec.feed: moved.withColumn("_source_file", F.struct("_source_file", "_name"))})
+        mapped = narrow.join(keys, ["feed", "sensor_id"]).withColumns(
+            {"_part": F.col("_source_file._name"), "_source_file": F.col("_source_file._source_file")})
+        added = exploded_measures(mapped, "_part").withColumn("event_date", F.to_date("event_ts"))
+        store.replace_partitions(added, "silver", FACT, PARTITIONS)
+        store.replace_partitions(moved, "bronze", spec.name, BRONZE_PARTITIONS)
+    store.replace_partitions(failing, "bronze", quarantine, BRONZE_PARTITIONS)
+    emptied = names.select(*BRONZE_PARTITIONS).join(failing, list(BRONZE_PARTITIONS), "left_anti")
+    store.empty_partitions("bronze", quarantine, [r.asDict() for r in emptied.collect()])
+    return moved
+
+
 # -- feeds known by their spec alone ---------------------------------------------------
 def onboard_feed(store: TableStore, spec: FeedSpec, raw: DataFrame, lookup: DataFrame,
                  registry_rows: int | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,6 +176,22 @@ class TableStore:
         empty = self.spark.createDataFrame([], self.spark.table(self.fqn(layer, name)).schema)
         return self.replace_static_partition(empty, layer, name, column, value, dynamic_rest)
 
+    def empty_partitions(self, layer: str, name: str, partitions: list[dict[str, str]]) -> None:
+        """Remove the rows of partitions, each given by the values of all partition columns in order."""
+        if bad := [v for p in partitions for v in p.values() if not _VALUE.match(str(v))]:
+            raise ValueError(f"not plain partition values: {bad!r}")
+        if not partitions:
+            return
+        empty = self.spark.createDataFrame([], self.spark.table(self.fqn(layer, name)).drop(*partitions[0]).schema).coalesce(1)
+
+        def clear(partition: dict[str, str]) -> None:
+            folder = "/".join(f"{_ident(c)}={v}" for c, v in partition.items())
+            empty.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{folder}")
+
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(clear, partitions))
+        self.refresh(layer, name)
+
     # -- tables kept by streams ---------------------------------------------------
     def generation(self, layer: str, name: str) -> str | None:
         """The generation of stream progress that the table belongs to; None if no stream filled it.
