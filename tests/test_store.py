@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from plantwatch.plans.jobs import build_bronze
 from plantwatch.session import new_run_folder
 from plantwatch.sources.store import TableStore
 from plantwatch.spec import readings_spec
@@ -64,3 +65,17 @@ def test_tags_round_trip(spark):
     store.overwrite(spark.range(3).withColumn("_ingest_date", F.lit("20260101")), "raw", "x_raw", ("_ingest_date",))
     store.set_tags("raw", "x_raw", {"layer": "raw", "retention": "365d"})
     assert store.tags("raw", "x_raw") == {"layer": "raw", "retention": "365d"}
+
+
+def test_bronze_reads_each_landed_row_once(spark):
+    _, store = _store(spark, "bronze-once")
+    spec, read = readings_spec("speed"), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(cell):
+        read.add(1)
+        return cell
+
+    build_bronze(store, spec, _speed_rows(spark).withColumn("hertz", counted("hertz")))
+    assert read.value == 4
+    assert store.read("bronze", spec.name).count() == store.read("bronze", f"{spec.name}_quarantine").count() == 2
