@@ -113,7 +113,8 @@ def merge_picks(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     cur = current.select(F.col("Path").alias("_cur_path"), *[F.col(f"w_{f}").alias(f"_cur_{f}")
                                                               for f in REGISTRY_FEEDS])
-    joined = incoming.join(cur, incoming["Path"] == cur["_cur_path"], how="left")
+    # Merged rather than broadcast: a merge runs for every delivery, and the stored picks are as many as the paths.
+    joined = incoming.join(cur.hint("merge"), incoming["Path"] == cur["_cur_path"], how="left")
     merged_cols = [F.col("Path")]
     changed = F.col("_cur_path").isNull()
     for f in REGISTRY_FEEDS:

@@ -260,7 +260,7 @@ def merge_dimension(store: TableStore, bronze_new: DataFrame, buckets: int = DIM
     touched = [r._bucket for r in changed.select("_bucket").distinct().collect()]
     if not touched:
         return 0
-    kept = state.where(F.col("_bucket").isin(touched)).join(changed.select("Path"), on="Path", how="left_anti")
+    kept = state.where(F.col("_bucket").isin(touched)).join(changed.select("Path").hint("merge"), on="Path", how="left_anti")
     new_state = kept.unionByName(changed).checkpoint(eager=True)
     store.replace_partitions(new_state, "silver", "dim_component_state", ("_bucket",))
     dim = dim_from_picks(new_state).withColumn("_bucket", _path_bucket(buckets))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import uuid
 
 from pyspark.sql import functions as F
 
+from plantwatch.operators.registry import dim_picks, merge_picks
 from plantwatch.plans.jobs import build_bronze
 from plantwatch.session import new_run_folder
 from plantwatch.sources.store import TableStore
@@ -79,3 +81,12 @@ def test_bronze_reads_each_landed_row_once(spark):
     build_bronze(store, spec, _speed_rows(spark).withColumn("hertz", counted("hertz")))
     assert read.value == 4
     assert store.read("bronze", spec.name).count() == store.read("bronze", f"{spec.name}_quarantine").count() == 2
+
+
+def test_merging_into_the_dimension_broadcasts_nothing(spark, capsys):
+    rows = [("site/a", "SPD-1", "one", datetime.date(2026, 1, 5), "u1", "speed"), ("site/b", "SPD-2", "two", datetime.date(2026, 1, 6), "u2", "speed")]
+    picks = dim_picks(spark.createDataFrame(rows, "Path string, sensor_id string, name string, installation_date date, UID string, feed string"))
+    changed = merge_picks(picks.where("Path = 'site/a'"), picks)
+    assert [r.Path for r in changed.collect()] == ["site/b"]
+    changed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
