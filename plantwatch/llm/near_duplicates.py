@@ -6,37 +6,41 @@ the shingle alone. A document accepts the darts that fall under its weight; each
 `COORDINATES`, and the accepted dart of least rank is that coordinate's value. The share of coordinates in
 which two documents agree estimates their weighted Jaccard similarity (standard error 0.018 at 0.8).
 
-Groups of `ROWS` coordinates form bands. Documents that agree in a band meet in a bucket, where each is
-compared with the bucket's leader: the member that meets the most others, which is the text that copies
-were made from or near it. Members that haven't joined the leader's class by then are compared with the
-next such leader, and so on until a pass finds no new link. So a bucket of n copies costs about n
-comparisons in each of a few passes. Buckets that still hold several classes then start over with leaders
-drawn by chance, each bucket its own, which finds links between members that no central text is like.
+Groups of `ROWS` coordinates form bands. Documents that agree in a band meet in a bucket; two documents at the
+threshold miss each other with a chance of 4 in 100 million. Each is compared with its buckets' leaders first: the
+members that meet the most others, which are the texts that copies were made from or near them. So n copies of a
+text cost about n comparisons to become one class. Then all pairs of a bucket that aren't in one class yet are
+compared, so that no link between members is lost that no leader is like.
 
 Pairs whose estimate lies too near the threshold to tell are settled by counting their shingles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import extend, text as text_of, utf8
+from plantwatch.llm.batches import extend, in_small_batches, text as text_of, utf8
 from plantwatch.llm.components import connected_components
 from plantwatch.llm.contamination import WORD_BYTES
 from plantwatch.llm.shared import computed
+from plantwatch.operators.joins import DEFAULT_BROADCAST_ROWS
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 COORDINATES = 512
 ROWS = 7
-BANDS = 36
+BANDS = 73
 #: Standard errors that an estimate has to be away from the threshold to decide.
 SURE_ERRORS = 4
 #: Pairs with the same leader that are settled in one group; larger groups are split, each with the leader's text.
 LEADER_PAIRS = 500
+#: Members of a bucket that are compared with as many others in one pile.
+PILE = 4096
 #: Weight cells that are filled with darts at once.
 CELLS = 1 << 20
 
@@ -139,10 +143,13 @@ def signatures(texts: pa.Array) -> list[bytes | None]:
     return [row.tobytes() if x else None for row, x in zip((mixed(ranks) >> np.uint64(56)).astype(np.uint8), some, strict=True)]
 
 
-def likeness(a: pa.Array, b: pa.Array) -> np.ndarray:
+def stacked(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(signatures), -1)
+
+
+def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Estimated similarity of each pair of signatures; one of 256 bytes agrees by chance."""
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
-    return ((left == right).mean(1) - 1 / 256) / (1 - 1 / 256) if len(a) else np.zeros(0)
+    return ((left == right).mean(1) - 1 / 256) / (1 - 1 / 256) if len(left) else np.zeros(0)
 
 
 def exact_likeness(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -166,6 +173,66 @@ def settled(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return exact.where(F.col("alike") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
+def in_piles(members: DataFrame) -> DataFrame:
+    """Members (bucket, node, component, inner) once for each pile in which they meet others.
+
+    Inner members are of one class, so that only pairs with an outer one are of interest. Both kinds are dealt into
+    parts of about `PILE`; each inner part meets each outer part, and outer parts meet each other. So a bucket
+    of many copies and few others costs little more than its rows. Pairs of outer members meet in piles that are `full`.
+    """
+    of_bucket = Window.partitionBy("bucket")
+    sized = members.select("*", *(F.greatest(F.ceil(F.count_if(kind).over(of_bucket) / PILE), F.lit(1).cast("long")).alias(name)
+                                  for name, kind in (("inners", F.col("inner")), ("outers", ~F.col("inner")))))
+    part = F.pmod(F.xxhash64("node"), F.when(F.col("inner"), F.col("inners")).otherwise(F.col("outers")))
+
+    def pile(x: Column, y: Column, full: Column) -> Column:
+        return F.struct(F.xxhash64("bucket", x, y).alias("pile"), full.alias("full"))
+
+    def parts(n: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+    with_outer = F.transform(parts("outers"), lambda y: pile(F.col("part"), y, F.col("part") == 0))
+    with_inner = F.transform(parts("inners"), lambda x: pile(x, F.col("part"), x == 0))
+    each_other = F.transform(F.filter(parts("outers"), lambda y: y != F.col("part")),
+                             lambda y: pile(-1 - F.least(y, "part"), F.greatest(y, "part"), F.lit(True)))
+    piles = F.when(F.col("inner"), with_outer).otherwise(F.concat(with_inner, each_other))
+    return sized.withColumn("part", part).select("node", "component", "inner", F.explode(piles).alias("p")).select("p.*", "node", "component", "inner")
+
+
+def compared(piles: DataFrame, least: float) -> DataFrame:
+    """Pairs (node, leader, alike) of one pile but different components whose estimated similarity is at least `least`."""
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        pile, full, node, component, inner = (rows.column(i).to_numpy() for i in range(5))
+        marks = stacked(rows.column(5))
+        ends = np.searchsorted(pile, pile, "right")
+        first, step = np.arange(len(pile)), 0
+        while len(first):
+            step += 1
+            first = first[first + step < ends[first]]
+            a = first[(component[first] != component[first + step]) & (full[first] | (inner[first] != inner[first + step]))]
+            alike = likeness(marks[a], marks[a + step])
+            a, alike = a[alike >= least], alike[alike >= least]
+            if len(a):
+                ids = node[a], node[a + step]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(*ids)), pa.array(np.minimum(*ids)), pa.array(alike)], ["node", "leader", "alike"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            pile = rows.column(0).to_numpy()
+            whole = int(np.searchsorted(pile, pile[-1])) if len(pile) else 0
+            yield from pairs(rows.slice(0, whole))
+            rest = rows.slice(whole)
+        if rest:
+            yield from pairs(rest)
+
+    dealt = piles.select("pile", "full", "node", "component", "inner", "signature").repartition("pile").sortWithinPartitions("pile")
+    return in_small_batches(dealt).mapInArrow(run, "node long, leader long, alike double").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """A row (id, class_id) for each document: the least id of all documents that links connect it with.
 
@@ -189,46 +256,40 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
 
     band = [F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)]
     keyed = nodes.select("node", F.explode(F.array(*band)).alias("bucket"))
-    full = keyed.groupBy("bucket").agg(F.count(F.lit(1)).alias("met")).where("met > 1")
-    members = computed(keyed.join(full, "bucket"))
+    of_bucket = Window.partitionBy("bucket")
+    members = computed(keyed.withColumn("met", F.count(F.lit(1)).over(of_bucket)).where("met > 1"))
     central = members.groupBy("node").agg(F.sum("met").alias("central"))
-    members = computed(members.join(central, "node").select("bucket", "node", "central"))
+    leader = F.max(F.struct("central", "node")).over(of_bucket)["node"]
+    members = computed(members.join(central, "node").select("bucket", "node", leader.alias("leader")))
     met = members.select("node").distinct()
     nodes = computed(nodes.join(met, "node", "left_semi"))
-
+    digests = equal.join(met, "node", "left_semi").select("node", "digest")
     error = SURE_ERRORS * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    classes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    nothing = links.select(F.col("a").alias("node"), F.col("b").alias("leader"))
-    texts = None
-    for rank in (F.col("central"), F.xxhash64("bucket", "node")):
-        waiting, doubtful = members.select("bucket", "node", rank.alias("rank")), nothing
-        while True:
-            known = waiting.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            leaders = known.groupBy("bucket").agg(F.max(F.struct("rank", "node", "component")).alias("leader"))
-            rest = computed(known.join(leaders, "bucket").where("component <> leader.component")
-                            .select("bucket", "node", "rank", F.col("leader.node").alias("leader")))
-            pairs = rest.select("node", "leader").distinct()
-            pairs = pairs.join(nodes, "node").join(nodes.select(F.col("node").alias("leader"), F.col("signature").alias("other")), "leader")
-            alike = extend(pairs, [F.col("signature"), F.col("other")], "alike double", lambda a, b: [likeness(a, b)], ["node", "leader"])
-            close = computed(alike.where(F.col("alike") >= similarity - error))
-            sure = close.where(F.col("alike") >= similarity + error)
-            doubtful = doubtful.unionByName(close.where(F.col("alike") < similarity + error).select("node", "leader"))
-            if sure.isEmpty():
-                break
-            links = links.unionByName(sure.select(F.col("node").alias("a"), F.col("leader").alias("b")))
-            classes = computed(connected_components(links))
-            waiting = rest.select("bucket", "node", "rank")
-        of_leader = classes.select(F.col("node").alias("leader"), F.col("component").alias("other"))
-        apart = computed(doubtful.distinct().join(classes, "node", "left").join(of_leader, "leader", "left")
-                         .where(F.coalesce("component", "node") != F.coalesce("other", "leader")).select("node", "leader"))
-        if apart.isEmpty():
-            continue
-        if texts is None:
-            own = equal.join(met, "node", "left_semi").select("node", "digest")
-            texts = computed(given.join(own, (F.col("id") == F.col("node")) & (given["digest"] == own["digest"])).select("node", "text"))
-        links = links.unionByName(computed(settled(apart, texts, similarity)))
-        classes = computed(connected_components(links))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = computed(pairs.where(F.col("alike") >= similarity - error))
+        sure = close.where(F.col("alike") >= similarity + error).select(F.col("node").alias("a"), F.col("leader").alias("b"))
+        doubtful = close.where(F.col("alike") < similarity + error)
+        either = doubtful.select("node").union(doubtful.select("leader")).distinct()
+        asked = computed(digests.join(either, "node", "left_semi").select("node", F.col("digest").alias("own")))
+        small = asked.count() <= DEFAULT_BROADCAST_ROWS
+        texts = computed(given.join(F.broadcast(asked) if small else asked, (F.col("id") == F.col("node")) & (F.col("digest") == F.col("own")))
+                         .select("node", "text").dropDuplicates(["node"]))
+        return computed(sure.unionByName(settled(doubtful, texts, similarity)))
+
+    pairs = members.where("node <> leader").select("node", "leader").distinct()
+    pairs = pairs.join(nodes, "node").join(nodes.select(F.col("node").alias("leader"), F.col("signature").alias("other")), "leader")
+    links = linked(extend(pairs, [F.col("signature"), F.col("other")], "alike double",
+                          lambda a, b: [likeness(stacked(a), stacked(b))], ["node", "leader"]))
+    classes = computed(connected_components(links))
+
+    known = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    of_leader = F.max(F.when(F.col("node") == F.col("leader"), F.col("component"))).over(of_bucket)
+    known = known.select("bucket", "node", "component", (F.col("component") == of_leader).alias("inner"))
+    mixed_buckets = known.withColumn("all", F.min("inner").over(of_bucket)).where("not all").drop("all")
+    more = linked(compared(in_piles(mixed_buckets).join(nodes, "node"), similarity - error))
+    if not more.isEmpty():
+        classes = computed(connected_components(links.unionByName(more)))
     return (
         marked.select("id", "digest").join(equal.select("digest", "node"), "digest", "left").join(classes, "node", "left")
         .select(F.col("id").alias(id), F.coalesce("component", "node", "id").alias("class_id"))

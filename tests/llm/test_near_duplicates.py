@@ -52,3 +52,18 @@ def test_classes_equal_those_of_all_pairs(spark):
     found = dict(near_duplicate_classes(docs).collect())
     assert all(found[i] == found[j] or least[i] != least[j] for i in range(len(texts)) for j in range(i))
     assert found == dict(enumerate(least))
+
+
+def test_members_that_no_leader_is_like_are_linked(spark):
+    """Made-up copies of one text, hardly like each other; each has one twin that is like it (0.817)."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(600):
+        places = draw.sample(range(0, 400, 5), 14)
+        copy = [f"c{draw.randrange(10**9)}" if i in places[:6] else w for i, w in enumerate(base)]
+        texts += [copy, [f"t{draw.randrange(10**9)}" if i in places[6:] else w for i, w in enumerate(copy)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = dict(near_duplicate_classes(docs).collect())
+    assert [i for i in range(0, 1200, 2) if found[i] != found[i + 1]] == []
+    assert len(set(found.values())) == 497  # Counted by comparing all pairs: some copies changed in the same places.
