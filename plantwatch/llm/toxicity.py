@@ -158,21 +158,21 @@ class Reader:
 
 def fit_weights(rows: list[np.ndarray], labels: np.ndarray, steps: int = 400, penalty: float = 0.3) -> tuple[np.ndarray, float]:
     """Logistic regression whose penalty on absolute weights leaves only telling features; weights and bias."""
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
     weights, n, hits = np.zeros(BUCKETS, np.float32), max(1, len(rows)), float(labels.sum())
     bias = float(np.log((hits + 0.5) / (n - hits + 0.5)))
     if not 0 < hits < n:
         return weights, bias
-    seen = np.bincount(feature, minlength=BUCKETS)
-    toxic = np.bincount(feature, labels[doc], BUCKETS)
+    seen, toxic = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS)
+    for row, label in zip(rows, labels, strict=True):  # A row has each feature once.
+        seen[row] += 1
+        toxic[row] += label
     share = hits / n
     surprise = (toxic - seen * share) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
     telling = np.flatnonzero((np.abs(surprise) > 2.5) & (seen >= 3))
     place = np.full(BUCKETS, -1)
     place[telling] = np.arange(len(telling))
-    kept = place[feature] >= 0
-    doc, column = doc[kept], place[feature[kept]]
+    columns = [at[at >= 0] for at in (place[row] for row in rows)]
+    doc, column = np.repeat(np.arange(n), [len(c) for c in columns]), np.concatenate(columns)
     w = v = np.zeros(len(telling))
     scale = 4.0 / np.maximum(seen[telling], 1) / max(1.0, np.bincount(doc, minlength=n).mean())
     for step in range(steps):

@@ -1,8 +1,11 @@
 """Toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
+import tracemalloc
 
-from plantwatch.llm.toxicity import Reader, score_toxicity, trigram_counts, without_toxic
+import numpy as np
+
+from plantwatch.llm.toxicity import Reader, fit_weights, score_toxicity, trigram_counts, without_toxic
 
 PLAIN = "the garden was quiet and green after rain while people walked along river paths talking about bread".split()
 
@@ -35,3 +38,13 @@ def test_the_likeliest_clear_word(spark):
     reader = Reader(trigram_counts(docs))
     for disguised, clear in {"grumb1eh3ad": "grumblehead", "stiiinkfoot": "stinkfoot", "s.t.i.n.k.f.o.o.t": "stinkfoot"}.items():
         assert reader.model.restore(disguised) == clear
+
+
+def test_fitting_needs_little_memory_besides_the_rows():
+    draw = np.random.default_rng(1)
+    rows = [np.unique(draw.integers(0, 1 << 20, 1000)).astype("<i4") for _ in range(3000)]
+    tracemalloc.start()
+    fit_weights(rows, (np.arange(3000) % 10 == 0).astype(float), steps=5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
