@@ -41,6 +41,8 @@ SURE_ERRORS = 4
 LEADER_PAIRS = 500
 #: Members of a bucket that are compared with as many others in one pile.
 PILE = 4096
+#: The last bits of a bucket's number, which hold its band.
+BAND_BITS = 127
 #: Weight cells that are filled with darts at once.
 CELLS = 1 << 20
 
@@ -173,6 +175,11 @@ def settled(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return exact.where(F.col("alike") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
 
 
+def of_band(number: Column, band: Column) -> Column:
+    """The number with the band in its last bits."""
+    return number.bitwiseAND(~BAND_BITS).bitwiseOR(band)
+
+
 def in_piles(members: DataFrame) -> DataFrame:
     """Members (bucket, node, component, inner) once for each pile in which they meet others.
 
@@ -186,7 +193,7 @@ def in_piles(members: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("node"), F.when(F.col("inner"), F.col("inners")).otherwise(F.col("outers")))
 
     def pile(x: Column, y: Column, full: Column) -> Column:
-        return F.struct(F.xxhash64("bucket", x, y).alias("pile"), full.alias("full"))
+        return F.struct(of_band(F.xxhash64("bucket", x, y), F.col("bucket").bitwiseAND(BAND_BITS)).alias("pile"), full.alias("full"))
 
     def parts(n: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
@@ -200,7 +207,9 @@ def in_piles(members: DataFrame) -> DataFrame:
 
 
 def compared(piles: DataFrame, least: float) -> DataFrame:
-    """Pairs (node, leader, alike) of one pile but different components whose estimated similarity is at least `least`."""
+    """Pairs (node, leader, alike) of one pile but different components whose estimated similarity is at least `least`.
+
+    A pair that meets in several bands counts in the first of them."""
 
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         pile, full, node, component, inner = (rows.column(i).to_numpy() for i in range(5))
@@ -213,6 +222,9 @@ def compared(piles: DataFrame, least: float) -> DataFrame:
             a = first[(component[first] != component[first + step]) & (full[first] | (inner[first] != inner[first + step]))]
             alike = likeness(marks[a], marks[a + step])
             a, alike = a[alike >= least], alike[alike >= least]
+            same = (marks[a, : BANDS * ROWS] == marks[a + step, : BANDS * ROWS]).reshape(-1, BANDS, ROWS).all(2)
+            new = same.argmax(1) == pile[a] & BAND_BITS
+            a, alike = a[new], alike[new]
             if len(a):
                 ids = node[a], node[a + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(*ids)), pa.array(np.minimum(*ids)), pa.array(alike)], ["node", "leader", "alike"])
@@ -254,7 +266,7 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
                      .agg(F.min("id").alias("node"), F.first("signature").alias("signature")))
     nodes = equal.where("signature is not null").select("node", "signature")
 
-    band = [F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)) for i in range(BANDS)]
+    band = [of_band(F.xxhash64(F.lit(i), F.substring("signature", i * ROWS + 1, ROWS)), F.lit(i).cast("long")) for i in range(BANDS)]
     keyed = nodes.select("node", F.explode(F.array(*band)).alias("bucket"))
     of_bucket = Window.partitionBy("bucket")
     members = computed(keyed.withColumn("met", F.count(F.lit(1)).over(of_bucket)).where("met > 1"))
