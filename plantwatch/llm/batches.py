@@ -44,6 +44,14 @@ def slices(batch: pa.RecordBatch, most: int = BATCH_BYTES) -> Iterator[pa.Record
         yield batch.slice(start, step)
 
 
+def released(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; what Arrow keeps of each for later use goes back to the system, as other workers share the memory."""
+    for batch in results:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def extend(
     df: DataFrame,
     inputs: list[Column],
@@ -75,7 +83,7 @@ def extend(
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
-    return in_small_batches(source).mapInArrow(run, schema)
+    return in_small_batches(source).mapInArrow(lambda batches: released(run(batches)), schema)
 
 
 def chosen(df: DataFrame, column: str, choose: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -87,4 +95,4 @@ def chosen(df: DataFrame, column: str, choose: Callable[[pa.Array], np.ndarray])
             for batch in slices(whole):
                 yield batch.filter(pa.array(choose(batch.column(place).cast(pa.string()).fill_null(""))))
 
-    return in_small_batches(df).mapInArrow(run, df.schema)
+    return in_small_batches(df).mapInArrow(lambda batches: released(run(batches)), df.schema)

@@ -44,7 +44,7 @@ PILE = 4096
 #: The last bits of a bucket's number, which hold its band.
 BAND_BITS = 127
 #: Weight cells that are filled with darts at once.
-CELLS = 1 << 20
+CELLS = 1 << 16
 
 TO_WORD_BYTE = np.frombuffer(WORD_BYTES, np.uint8)
 BASE = 0x9E3779B97F4A7C15

@@ -15,7 +15,6 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantwatch.llm.batches import in_small_batches, slices, text as text_of
+from plantwatch.llm.batches import in_small_batches, released, slices, text as text_of
 
 SEQUENCE_TOKENS = 4096
 GROUP = 128
 END_OF_DOCUMENT = 2
 #: A special token of the tokenizer that parts texts, and how many texts it parts at once.
 SEPARATOR, AT_ONCE = "<|endoftext|>", 1000
-#: Stretches of text whose ids a worker remembers.
+#: Stretches of text whose ids a task remembers.
 MOST_PARTS = 300_000
 #: Characters of text whose tokens are in memory at once, give or take one document.
 TEXT_BYTES = 4 << 20
@@ -132,7 +131,7 @@ def encoded(parts: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 class Vocabulary:
-    """The ids of the stretches between blanks that a worker has met. The tokenizer must ignore the case of
+    """The ids of the stretches between blanks that a task has met. The tokenizer must ignore the case of
     ASCII letters, drop blanks and never join what they part, or letters with the points and commas behind."""
 
     def __init__(self, file: str):
@@ -174,11 +173,6 @@ class Vocabulary:
             yield self.table[np.arange(size.sum()) + np.repeat(self.starts[own] - np.cumsum(size) + size, size)]
 
 
-@lru_cache(1)
-def vocabulary(file: str) -> Vocabulary:
-    return Vocabulary(file)
-
-
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS,
     end: int = END_OF_DOCUMENT,
@@ -192,7 +186,7 @@ def pack_documents(
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(tokenizer_file)
+        known = Vocabulary(tokenizer_file)
         number = TaskContext.get().partitionId() << 33
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
@@ -230,4 +224,4 @@ def pack_documents(
             yield rows(fill(waiting, capacity))
 
     names = [part.split()[0] for part in schema.split(", ")]
-    return in_small_batches(docs.select(F.col(id).cast("long"), text_of(text))).mapInArrow(run, schema)
+    return in_small_batches(docs.select(F.col(id).cast("long"), text_of(text))).mapInArrow(lambda batches: released(run(batches)), schema)

@@ -1,7 +1,9 @@
+import gc
 import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from plantwatch.llm.packing import pack_documents, spread
@@ -39,3 +41,16 @@ def test_pieces_restore_every_document_and_fill_sequences(spark):
         total += end
     assert len(sequences) <= total // 4096 + 3
     assert pack_documents(docs.limit(0), FILE).count() == 0
+
+
+def test_workers_keep_no_vocabulary_after_their_task(spark):
+    docs = spark.range(8, numPartitions=4).selectExpr("id as doc_id", "'some text' as text")
+    assert pack_documents(docs, FILE).count() == 8
+
+    def kept(batches):
+        for batch in batches:
+            gc.collect()
+            n = sum(type(x).__name__ == "Vocabulary" for x in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": [n] * batch.num_rows})
+
+    assert {r["n"] for r in spark.range(8, numPartitions=4).mapInArrow(kept, "n long").collect()} == {0}
