@@ -45,3 +45,17 @@ def test_tables_without_rows_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first()["n_known"] == 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_word_order_counts(spark):
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(200)]
+    start = [draw.randrange(200) for _ in range(300)]
+    rows = [(i, " ".join(words[(at + j) % 200] for j in range(100)), True) for i, at in enumerate(start)]
+    shuffled = rows[0][1].split()
+    draw.shuffle(shuffled)
+    rows += [(1000, rows[0][1], False), (1001, " ".join(shuffled), False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("learn")).where("doc_id >= 1000").collect()}
+    assert math.isclose(found[1000]["base_score"], found[1001]["base_score"])
+    assert found[1000]["score"] > 0.5 * found[1000]["base_score"] > found[1001]["score"]
